@@ -222,7 +222,15 @@ LEFT JOIN (SELECT DISTINCT user_id, age FROM site_users) u
   ON CAST(u.user_id AS VARCHAR) = c.userid
 """
 
-CLICK_LOG_ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS records FROM ad_click_log"
+AD_MINUTE_SERIES_SQL = f"""
+SELECT adid, list({{'hm': strftime(make_timestamp(minute * 1000), '%H:%M'),
+                   'clicks': clicks::BIGINT}} ORDER BY minute) AS minutes
+FROM (SELECT adid, (ts_ms // 60000) * 60000 AS minute, count(*) AS clicks
+      FROM ({VALID_CLICKS_SQL}) c GROUP BY ALL) m
+GROUP BY adid
+"""
+
+CLICK_LOG_ROW_COUNT_SQL ="SELECT count(*)::BIGINT AS records FROM ad_click_log"
 
 CLICKS_PER_MSG_KEY_SQL = """
 SELECT msg_key, count(*)::BIGINT AS records FROM ad_click_log GROUP BY msg_key
@@ -293,6 +301,17 @@ def run_ad_clicks_publish(spark: SparkSession, folder: str, topic: str = "ad_cle
     return publish_frame(_clicks(spark, folder), topic)
 
 
+def run_ad_clicks_typed_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed clicks saved with their types and loaded again."""
+    from clickforge.session import work_dir
+    from clickforge.sinks.snapshot import save_snapshot
+    from clickforge.sources.files import read_snapshot
+
+    path = work_dir(spark, "ad_clicks_snapshot")
+    save_snapshot(parsed_clicks(load_log(spark, folder)), path)
+    return read_snapshot(spark, path)
+
+
 def run_ad_blacklist_insert(spark: SparkSession, folder: str,
                             threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Insert offending users into a stored blacklist table, twice; the second changes nothing."""

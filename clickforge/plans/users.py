@@ -82,6 +82,21 @@ def run_smallest_ages(spark: SparkSession, folder: str, n: int = 10) -> DataFram
     return smallest_ages(load_users(spark, folder, ["age"]), n)
 
 
+def run_users_json_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Users written as JSON Lines to a new folder, appended once more, read back."""
+    from clickforge.session import work_dir
+    from clickforge.sinks.snapshot import append_json_lines, write_json_lines
+    from clickforge.sources.files import read_json_lines
+
+    users = load_users(spark, folder)
+    path = work_dir(spark, "users_json_append")
+    write_json_lines(users, path)
+    append_json_lines(users, path)
+    back = read_json_lines(spark, path)
+    return back.select(F.col("user_id").cast("bigint"), F.col("username").cast("string"),
+                       F.col("age").cast("bigint"), F.col("registered_at").cast("timestamp"))
+
+
 # Reference SQL (DuckDB) over views named after the tables.
 USER_AGE_AVERAGE_SQL = "SELECT avg(age)::DOUBLE AS avg_age FROM site_users"
 USER_AGE_SUM_SQL = "SELECT sum(age)::BIGINT AS age_sum FROM site_users"

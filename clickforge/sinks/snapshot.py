@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Timestamps in JSON output keep their microseconds and a UTC offset.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def save_snapshot(df: DataFrame, path: str) -> None:
     """Save rows with their column types (Parquet keeps the schema)."""
     df.write.mode("overwrite").parquet(path)
 
 
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write rows as JSON Lines; null fields are left out of their objects."""
+    df.write.mode(mode).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
+
+
 def append_json_lines(df: DataFrame, path: str) -> None:
     """Add rows as JSON Lines to ``path``; files already there are left untouched."""
-    df.write.mode("append").json(path)
+    write_json_lines(df, path, mode="append")

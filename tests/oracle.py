@@ -39,9 +39,9 @@ def norm(value):
         return round(value, 9)
     if isinstance(value, dict):
         return tuple(sorted((norm(k), norm(v)) for k, v in value.items()))
-    if isinstance(value, (list, tuple)):
-        return tuple(norm(v) for v in value)
     if hasattr(value, "asDict"):
+        return norm(value.asDict())
+    if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     return value
 
