@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickforge.functions.compute import with_computed
 from clickforge.functions.text import is_digits
 
 MS_PER_DAY = 86_400_000
@@ -26,7 +27,8 @@ CLICK_FIELDS = ["ts", "area", "city", "userid", "adid"]
 
 def with_click_fields(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Add ``_valid``, ``ts_ms``, ``ts``, ``area``, ``city``, ``userid``, ``adid``."""
-    parts = F.split(F.col(value_col), " ", -1)
+    df = with_computed(df, _parts=F.split(F.col(value_col), " ", -1))
+    parts = F.col("_parts")
     n = F.size(parts)
 
     def field(i: int) -> Column:
@@ -35,7 +37,7 @@ def with_click_fields(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     valid = (F.col(value_col).isNotNull() & (n >= 5) & is_digits(field(0))
              & (F.length(field(1)) > 0) & (F.length(field(2)) > 0)
              & (F.length(field(3)) > 0) & (F.length(field(4)) > 0))
-    ts_ms = F.expr(f"try_cast(split({value_col}, ' ', -1)[0] as bigint)")
+    ts_ms = field(0).try_cast("bigint")
     return (df
             .withColumn("_valid", F.coalesce(valid, F.lit(False)) & ts_ms.isNotNull())
             .withColumn("ts_ms", F.when(F.col("_valid"), ts_ms))
@@ -43,7 +45,8 @@ def with_click_fields(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
             .withColumn("area", F.when(F.col("_valid"), field(1)))
             .withColumn("city", F.when(F.col("_valid"), field(2)))
             .withColumn("userid", F.when(F.col("_valid"), field(3)))
-            .withColumn("adid", F.when(F.col("_valid"), field(4))))
+            .withColumn("adid", F.when(F.col("_valid"), field(4)))
+            .drop("_parts"))
 
 
 def event_day(ts_ms: Column) -> Column:

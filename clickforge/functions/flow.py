@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickforge.functions.compute import with_computed
 from clickforge.functions.text import is_digits, split_tokens
 
 # Phone number prefixes routed to their own output bucket; any other prefix,
@@ -25,8 +26,7 @@ def with_flow_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
     down = F.expr("try_cast(_down_raw as bigint)")
     good = (F.col(line_col).isNotNull() & (F.size("_fields") >= 5)
             & is_digits(F.col("_up_raw")) & is_digits(F.col("_down_raw")))
-    return (df
-            .withColumn("_fields", split_tokens(F.col(line_col), "\t"))
+    return (with_computed(df, _fields=split_tokens(F.col(line_col), "\t"))
             .withColumn("_up_raw", F.when(F.size("_fields") >= 5, F.element_at("_fields", -3)))
             .withColumn("_down_raw", F.when(F.size("_fields") >= 5, F.element_at("_fields", -2)))
             .withColumn("_good", F.coalesce(good, F.lit(False)) & up.isNotNull() & down.isNotNull())

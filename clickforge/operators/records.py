@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame
 TOPIC_RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
 
-def distinct_records(df: DataFrame, keys: list[str] = TOPIC_RECORD_KEY) -> DataFrame:
+def distinct_records(df: DataFrame, keys: list[str] = TOPIC_RECORD_KEY,
+                     identical_copies: bool = True) -> DataFrame:
     """One row per distinct key; repeated deliveries of a record count once.
 
-    Copies of a record are identical, so any one of them may stand for it.
-    The shuffle is on a high-cardinality key (the record position), which
+    A repeated delivery is an identical copy of its record, so ``distinct``
+    over the selected columns keeps one per key; it plans as a hash
+    aggregate, where ``dropDuplicates`` (used when copies may differ) needs a
+    sort-based one.  Either way the shuffle is on the record position, which
     spreads evenly even when a few users or ads dominate the traffic.
     """
-    return df.dropDuplicates(keys)
+    return df.distinct() if identical_copies else df.dropDuplicates(keys)
 
 
 def split_valid(df: DataFrame, valid: Column | str) -> tuple[DataFrame, DataFrame]:

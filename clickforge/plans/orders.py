@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from clickforge.functions.compute import with_computed
 from clickforge.functions.text import is_blank, is_digits
 from clickforge.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 from clickforge.sources.tables import read_table
@@ -31,12 +32,13 @@ def tag_lines(lines: DataFrame, marker: str = "order") -> tuple[DataFrame, DataF
     Blank lines are skipped.  Orders need three fields with a numeric third;
     products need two fields with a non-empty first.
     """
-    fields = F.split(F.col("line"), "\t", -1)
+    fields = F.col("_fields")
     n = F.size(fields)
     is_order = F.col("file_name").contains(marker)
     order_ok = (n >= 3) & is_digits(F.when(n >= 3, fields[2]))
     product_ok = (n >= 2) & (F.length(fields[0]) > 0)
-    staged = (lines.where(~is_blank(F.col("line")))
+    staged = (with_computed(lines.where(~is_blank(F.col("line"))),
+                            _fields=F.split(F.col("line"), "\t", -1))
               .withColumn("kind", F.when(is_order, "order").otherwise("product"))
               .withColumn("_ok", F.when(is_order, order_ok).otherwise(product_ok)))
     good = staged.where(F.col("_ok")).select(

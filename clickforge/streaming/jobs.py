@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickforge.session import work_dir
 from clickforge.sources.tables import read_stream_table, read_table
 from clickforge.streaming import word_counts as wc
-from clickforge.streaming.ad_pipeline import DEFAULT_THRESHOLD, AdClickPipeline
+from clickforge.streaming.ad_pipeline import ALL_OUTPUTS, DEFAULT_THRESHOLD, AdClickPipeline
 
 DRAIN = {"availableNow": True}
 LINE_COLUMNS = ["source_file", "line_no", "arrived_at", "line"]
@@ -85,10 +85,10 @@ def run_ad_log_topic_read(spark: SparkSession, folder: str, topic: str = "ad_log
 
 
 def _pipeline(spark: SparkSession, folder: str, name: str, use_listed: bool,
-              threshold: int | None, keep_accepted: bool = False) -> AdClickPipeline:
+              threshold: int | None, outputs=ALL_OUTPUTS) -> AdClickPipeline:
     listed = read_table(spark, folder, "banned_users", ["userid"]) if use_listed else None
     pipeline = AdClickPipeline(spark, work_dir(spark, name), listed=listed, threshold=threshold,
-                               keep_accepted=keep_accepted)
+                               outputs=outputs)
     _drain(pipeline.start(_log(spark, folder), work_dir(spark, "ckpt"), trigger=DRAIN))
     return pipeline
 
@@ -96,44 +96,46 @@ def _pipeline(spark: SparkSession, folder: str, name: str, use_listed: bool,
 def run_ad_realtime_app(spark: SparkSession, folder: str,
                         threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """The full application; returns the accepted totals per (dt, area, city, adid)."""
-    pipeline = _pipeline(spark, folder, "ad_app", True, threshold)
+    pipeline = _pipeline(spark, folder, "ad_app", True, threshold,
+                         ALL_OUTPUTS - {"accepted"})
     return pipeline.area_city_totals().select("dt", "area", "city", "adid", "clicks")
 
 
 def run_ad_realtime_app_lite(spark: SparkSession, folder: str) -> DataFrame:
     """Listed users dropped, no new bans; returns the totals per (dt, area, city, adid)."""
-    pipeline = _pipeline(spark, folder, "ad_app_lite", True, None)
+    pipeline = _pipeline(spark, folder, "ad_app_lite", True, None,
+                         {"quarantine", "area_city_totals", "batch_counts"})
     return pipeline.area_city_totals().select("dt", "area", "city", "adid", "clicks")
 
 
 def run_ad_stream_area_city_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running totals per (dt, area, city, adid) with no blacklist."""
-    pipeline = _pipeline(spark, folder, "ad_area_totals", False, None)
+    pipeline = _pipeline(spark, folder, "ad_area_totals", False, None, {"area_city_totals"})
     return pipeline.area_city_totals().select("dt", "area", "city", "adid", "clicks")
 
 
 def run_ad_stream_blacklist_update(spark: SparkSession, folder: str,
                                    threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    pipeline = _pipeline(spark, folder, "ad_blacklist", True, threshold)
+    pipeline = _pipeline(spark, folder, "ad_blacklist", True, threshold, {"user_totals"})
     return pipeline.blacklist()
 
 
 def run_ad_stream_blacklist_filter(spark: SparkSession, folder: str,
                                    threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    pipeline = _pipeline(spark, folder, "ad_accepted", True, threshold, keep_accepted=True)
+    pipeline = _pipeline(spark, folder, "ad_accepted", True, threshold, {"accepted"})
     return pipeline.accepted().select("kafka_partition", "kafka_offset", "batch", "ts", "area",
                                       "city", "userid", "adid")
 
 
 def run_ad_stream_batch_counts(spark: SparkSession, folder: str,
                                threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    pipeline = _pipeline(spark, folder, "ad_batch_counts", True, threshold)
+    pipeline = _pipeline(spark, folder, "ad_batch_counts", True, threshold, {"batch_counts"})
     return pipeline.batch_counts()
 
 
 def run_ad_stream_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per-ad minute trend over the trailing two minutes of arrivals, after the last batch."""
-    pipeline = _pipeline(spark, folder, "ad_trend", False, None)
+    pipeline = _pipeline(spark, folder, "ad_trend", False, None, {"trend"})
     return pipeline.last_trend()
 
 
