@@ -107,6 +107,11 @@ REPEATED_USER_RECORDS_SQL = """
 SELECT user_id, username, age, registered_at, count(*)::BIGINT AS copies
 FROM site_users GROUP BY ALL
 """
+USERS_TWICE_SQL = """
+SELECT user_id, username, age, registered_at FROM site_users
+UNION ALL
+SELECT user_id, username, age, registered_at FROM site_users
+"""
 SMALLEST_AGES_SQL = """
 SELECT (row_number() OVER (ORDER BY age))::INTEGER AS pos, age
 FROM site_users WHERE age IS NOT NULL ORDER BY age LIMIT 10
