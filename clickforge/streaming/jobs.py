@@ -84,6 +84,19 @@ def run_ad_log_topic_read(spark: SparkSession, folder: str, topic: str = "ad_log
     return wc.read_transformed(spark, out).select(*LOG_COLUMNS)
 
 
+def run_ad_stream_console_preview(spark: SparkSession, folder: str,
+                                  rows: int = 10) -> DataFrame:
+    """Shows the first parsed clicks of every micro-batch; returns the shown rows."""
+    from clickforge.plans.ad_clicks import PARSED_COLUMNS
+    from clickforge.streaming.ad_pipeline import parse_records, with_arrival_batch
+
+    valid, _ = parse_records(with_arrival_batch(_log(spark, folder)))
+    out = work_dir(spark, "console_preview")
+    _drain(wc.start_logged_preview(valid.select(*PARSED_COLUMNS), out, work_dir(spark, "ckpt"),
+                                   rows, trigger=DRAIN))
+    return spark.read.parquet(out)
+
+
 def _pipeline(spark: SparkSession, folder: str, name: str, use_listed: bool,
               threshold: int | None, outputs=ALL_OUTPUTS) -> AdClickPipeline:
     listed = read_table(spark, folder, "banned_users", ["userid"]) if use_listed else None

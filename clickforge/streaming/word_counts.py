@@ -132,6 +132,20 @@ def start_console_preview(stream: DataFrame, rows: int = 10,
     return writer.trigger(**(trigger or {"processingTime": "3 seconds"})).start()
 
 
+def start_logged_preview(stream: DataFrame, out: str, checkpoint: str, rows: int = 10,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Print the first ``rows`` rows of every micro-batch and keep them under ``out``.
+
+    The kept preview (with its micro-batch id) lets an operator look back at
+    what was shown; only ``rows`` rows per micro-batch are taken, by design.
+    """
+    def show_and_keep(df: DataFrame, batch_id: int) -> None:
+        head = df.limit(rows)
+        head.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        df.sparkSession.read.parquet(f"{out}/batch_id={batch_id}").show(rows, truncate=False)
+    return _start(stream, show_and_keep, checkpoint, trigger)
+
+
 # Reference SQL (DuckDB) over views named after the tables.
 _TOKENS_SQL = r"""
   SELECT arrived_at, CASE WHEN line = '' THEN ['']
