@@ -9,8 +9,9 @@ is unknown.
 Two join strategies give the same result: a broadcast lookup when the product
 list is small enough (checked by row count), and a keyed sort-merge join for
 product lists too large to copy to every task.  One product draws a large
-share of all orders; in the keyed join adaptive execution splits that hot
-partition of the order side across tasks.
+share of all orders, so the keyed join salts every order with a hash of its
+own values and copies each product once per salt: the hot product's orders
+are spread over many reducers instead of one.
 """
 
 from __future__ import annotations
@@ -118,7 +119,7 @@ def run_order_enrich_broadcast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_order_enrich_shuffle(spark: SparkSession, folder: str) -> DataFrame:
-    return _enrich_and_write(spark, folder, "shuffle")
+    return _enrich_and_write(spark, folder, "salted")
 
 
 def run_order_amount_observed(spark: SparkSession, folder: str) -> DataFrame:

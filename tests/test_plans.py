@@ -77,11 +77,29 @@ def test_order_enrichment_last_name_wins_and_strategies_agree(spark):
     names = orders.latest_product_names(good)
     by_map = orders.enrich_orders(orders.orders_of(good), names, "broadcast")
     by_key = orders.enrich_orders(orders.orders_of(good), names, "shuffle")
+    salted = orders.enrich_orders(orders.orders_of(good), names, "salted")
     expected = [("o1", "new", 2), ("o2", None, 1)]
     assert sorted((tuple(r) for r in by_map.collect()), key=str) == expected
     assert sorted((tuple(r) for r in by_key.collect()), key=str) == expected
+    assert sorted((tuple(r) for r in salted.collect()), key=str) == expected
     assert "BroadcastHashJoin" in plan_of(by_map)
-    assert "SortMergeJoin" in plan_of(by_key)
+    assert "SortMergeJoin" in plan_of(by_key) and "SortMergeJoin" in plan_of(salted)
+
+
+def test_salted_join_spreads_a_hot_key(spark):
+    from clickforge.operators.joins import salted_join
+
+    facts = spark.range(4000).select(F.col("id").alias("order"),
+                                     F.when(F.col("id") % 3 == 0, "hot")
+                                     .otherwise(F.concat(F.lit("k"), F.col("id").cast("string")))
+                                     .alias("pid"))
+    dim = spark.createDataFrame([("hot", "Hot name"), ("k1", "One")], "pid string, name string")
+    joined = salted_join(facts, dim, "pid", buckets=8)
+    assert joined.count() == 4000
+    assert joined.where("name = 'Hot name'").count() == 1334
+    spread = facts.where("pid = 'hot'").withColumn(
+        "_s", F.pmod(F.xxhash64("order", "pid"), F.lit(8))).select("_s").distinct().count()
+    assert spread == 8
 
 
 def test_observed_totals_do_not_double(spark, tmp_folder):

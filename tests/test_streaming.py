@@ -218,3 +218,22 @@ def test_queue_style_counts_sum_over_batches(spark, tmp_folder, unit, expected):
 def test_event_day_of_late_record(spark):
     df = spark.createDataFrame([(DAY_MS - 1,)], "ms long")
     assert df.select(event_day(F.col("ms"))).first()[0] == "2026-03-01"
+
+
+def test_compacted_state_gives_the_same_totals(spark, tmp_folder):
+    """Snapshots every two micro-batches leave bans and totals unchanged."""
+    topic = Topic(spark, tmp_folder)
+    for second, n in [(0, 10), (3, 10), (6, 5), (9, 8), (12, 3), (15, 2)]:
+        topic.deliver(clicks(n) + clicks(1, user="u2", ad=str(second)), second)
+    pipeline = AdClickPipeline(spark, os.path.join(tmp_folder, "state"), compact_every=2)
+    pipeline.start(topic.stream(), os.path.join(tmp_folder, "ckpt"),
+                   trigger=DRAIN).awaitTermination()
+    assert os.path.isdir(pipeline.snapshot_path("user_totals", 3))
+    assert os.path.isdir(pipeline.snapshot_path("user_totals", 5))
+    # u1 crosses 30 in the fourth batch (10+10+5+8 = 33); later u1 clicks are dropped.
+    assert [(r.userid, r.ban_batch) for r in pipeline.bans().collect()] == [
+        ("u1", 590815203)]
+    totals = sorted((r.userid, r.clicks) for r in pipeline.user_totals().collect())
+    assert totals == [("u1", 33), ("u2", 6)]
+    counts = sorted(r.accepted for r in pipeline.batch_counts().collect())
+    assert counts == [1, 1, 6, 9, 11, 11]
