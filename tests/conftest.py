@@ -11,7 +11,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from oracle import data_dir, duck  # noqa: E402
+from oracle import data_dir, duck
 
 
 @pytest.fixture(scope="session")

@@ -233,7 +233,7 @@ def test_compacted_state_gives_the_same_totals(spark, tmp_folder):
     # u1 crosses 30 in the fourth batch (10+10+5+8 = 33); later u1 clicks are dropped.
     assert [(r.userid, r.ban_batch) for r in pipeline.bans().collect()] == [
         ("u1", 590815203)]
-    totals = sorted((r.userid, r.clicks) for r in pipeline.user_totals().collect())
-    assert totals == [("u1", 33), ("u2", 6)]
+    totals = sorted((r.userid, r.adid, r.clicks) for r in pipeline.user_totals().collect())
+    assert totals == [("u1", "1", 33)] + sorted(("u2", str(s), 1) for s in (0, 3, 6, 9, 12, 15))
     counts = sorted(r.accepted for r in pipeline.batch_counts().collect())
     assert counts == [1, 1, 6, 9, 11, 11]
