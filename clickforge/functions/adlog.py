@@ -49,6 +49,31 @@ def with_click_fields(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
             .drop("_parts"))
 
 
+# Why a click record is set aside, in the order the tests run.
+REJECTION_REASONS = ["empty", "too_few_fields", "bad_time", "empty_field"]
+
+
+def with_rejection_reason(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
+    """Add ``reason``: why the record is not a valid click, null when it is one.
+
+    ``empty``: no text, or only spaces; ``too_few_fields``: fewer than five
+    space-separated fields; ``bad_time``: the first field is not a run of
+    ASCII digits that fits a long; ``empty_field``: an empty area, city, user
+    or ad, as a doubled space makes.  The reason is null exactly for the
+    records ``with_click_fields`` marks valid.
+    """
+    df = with_computed(df, _parts=F.split(F.col(value_col), " ", -1))
+    parts, value = F.col("_parts"), F.col(value_col)
+    first = F.get(parts, 0)
+    empty_field = ((F.length(F.get(parts, 1)) == 0) | (F.length(F.get(parts, 2)) == 0)
+                   | (F.length(F.get(parts, 3)) == 0) | (F.length(F.get(parts, 4)) == 0))
+    reason = (F.when(value.isNull() | (F.trim(value) == ""), F.lit("empty"))
+              .when(F.size(parts) < 5, F.lit("too_few_fields"))
+              .when(~is_digits(first) | first.try_cast("bigint").isNull(), F.lit("bad_time"))
+              .when(empty_field, F.lit("empty_field")))
+    return df.withColumn("reason", reason).drop("_parts")
+
+
 def event_day(ts_ms: Column) -> Column:
     """UTC calendar day of an epoch-millisecond value as ``yyyy-MM-dd``."""
     return F.date_from_unix_date(F.floor(ts_ms / F.lit(MS_PER_DAY)).cast("int")).cast("string")
@@ -71,6 +96,12 @@ def arrival_batch(ts: Column, batch_seconds: int = 3) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(batch_seconds * 1_000_000)).cast("bigint")
 
 
+def arrival_day(ts: Column) -> Column:
+    """UTC calendar day of an arrival timestamp as ``yyyy-MM-dd``."""
+    return F.date_from_unix_date(
+        F.floor(F.unix_micros(ts) / F.lit(MS_PER_DAY * 1000)).cast("int")).cast("string")
+
+
 def batch_start(batch: Column, batch_seconds: int = 3) -> Column:
     """Start instant of a micro-batch number."""
     return F.timestamp_seconds(batch * F.lit(batch_seconds))

@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickforge.functions.adlog import (event_day, event_minute, minute_label,
-                                        with_click_fields)
+from clickforge.functions.adlog import (arrival_day, event_day, event_minute, minute_label,
+                                        with_click_fields, with_rejection_reason)
 from clickforge.operators.joins import lookup_with_default
 from clickforge.operators.ranking import top_n_per_group
 from clickforge.operators.records import distinct_records, split_valid
@@ -102,6 +102,21 @@ def minute_lists(per_minute: DataFrame) -> DataFrame:
                                              e["c"].alias("clicks"))).alias("minutes"))
 
 
+def quarantine_summary(log: DataFrame) -> DataFrame:
+    """Rejected records per (arrival day, reason), each delivered record counted once.
+
+    The reason depends on the record's text alone and repeated deliveries are
+    identical copies, so rejected rows are picked out before de-duplication:
+    only they (a small share of the log) are shuffled, on their position.
+    """
+    rejected = (with_rejection_reason(log.select(*LOG_COLUMNS))
+                .where(F.col("reason").isNotNull())
+                .select("topic", "kafka_partition", "kafka_offset", "kafka_ts", "reason"))
+    return (distinct_records(rejected)
+            .groupBy(arrival_day(F.col("kafka_ts")).alias("arrival_dt"), "reason")
+            .agg(F.count(F.lit(1)).alias("records")))
+
+
 def users_over_threshold(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Users with more than ``threshold`` clicks on one ad within one event day."""
     counts = daily_user_clicks(clicks)
@@ -236,6 +251,24 @@ CLICKS_PER_MSG_KEY_SQL = """
 SELECT msg_key, count(*)::BIGINT AS records FROM ad_click_log GROUP BY msg_key
 """
 
+AD_QUARANTINE_SUMMARY_SQL = r"""
+SELECT strftime(kafka_ts, '%Y-%m-%d') AS arrival_dt, reason, count(*)::BIGINT AS records
+FROM (
+  SELECT kafka_ts,
+         CASE WHEN msg_value IS NULL OR trim(msg_value, ' ') = '' THEN 'empty'
+              WHEN len(f) < 5 THEN 'too_few_fields'
+              WHEN NOT regexp_full_match(f[1], '[0-9]+') OR TRY_CAST(f[1] AS BIGINT) IS NULL
+                THEN 'bad_time'
+              WHEN f[2] = '' OR f[3] = '' OR f[4] = '' OR f[5] = '' THEN 'empty_field'
+         END AS reason
+  FROM (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset)
+               kafka_ts, msg_value, string_split(msg_value, ' ') AS f
+        FROM ad_click_log) r
+) x
+WHERE reason IS NOT NULL
+GROUP BY ALL
+"""
+
 AD_CLICKS_PUBLISH_SQL = f"""
 SELECT userid AS key, array_to_string(f[1:5], ' ') AS value,
        'ad_clean' AS topic
@@ -293,6 +326,19 @@ def run_click_log_row_count(spark: SparkSession, folder: str) -> DataFrame:
     return click_log_row_count(read_table(spark, folder, "ad_click_log", ["kafka_offset"]))
 
 
+def run_ad_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quarantine_summary(load_log(spark, folder))
+
+
+def run_ad_ban_audit(spark: SparkSession, folder: str,
+                     threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Why each user the click rule bans is banned: the day, ad and batch that crossed."""
+    from clickforge.streaming.ad_pipeline import ban_audit, with_arrival_batch
+
+    listed = read_table(spark, folder, "banned_users", ["userid"])
+    return ban_audit(with_arrival_batch(_clicks(spark, folder)), listed, threshold)
+
+
 def run_clicks_per_msg_key(spark: SparkSession, folder: str) -> DataFrame:
     return clicks_per_msg_key(read_table(spark, folder, "ad_click_log", ["msg_key"]))
 

@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clickforge.functions.adlog import event_day, minute_label, with_click_fields
+from clickforge.functions.adlog import (event_day, minute_label, with_click_fields,
+                                        with_rejection_reason)
 from clickforge.functions.flow import prefix_bucket, with_flow_fields
 from clickforge.functions.remark import with_city_remark
 from clickforge.functions.text import code_points, is_blank, is_digits, split_tokens
@@ -80,6 +81,28 @@ def test_click_parsing(spark):
     assert rows[6]["city"] == "Ågård"
 
 
+def test_rejection_reasons_match_validity(spark):
+    values = [
+        "1772409646007 Estrand Renford 128 12",        # valid
+        "1772409646007 Estrand Renford 128 12 extra",  # extra fields ignored
+        "1772409646007 Estrand  Renford 128 12",       # doubled space: empty field
+        "17724x09646007 Estrand Renford 128 12",       # non-numeric time
+        "99999999999999999999 Estrand Renford 128 12",  # time too large for a long
+        "1772409646007 Estrand Renford 128",           # too few fields
+        "",
+        "     ",                                       # only spaces
+        None,
+        "1772409646007 Östrand Ågård 128 12 ",         # trailing space: sixth empty field
+        " 1772409646007 Estrand Renford 128 12",       # leading space: empty time
+    ]
+    df = spark.createDataFrame([(v,) for v in values], "msg_value string")
+    rows = with_click_fields(with_rejection_reason(df)).select("reason", "_valid").collect()
+    assert [r.reason for r in rows] == [None, None, "empty_field", "bad_time", "bad_time",
+                                        "too_few_fields", "empty", "empty", "empty", None,
+                                        "bad_time"]
+    assert all((r.reason is None) == r["_valid"] for r in rows)
+
+
 def test_day_and_minute_labels_are_utc(spark):
     # 2026-03-02T23:59:30Z and 2026-03-03T00:00:10Z
     df = spark.createDataFrame([(1772495970000,), (1772496010000,)], "ms long")

@@ -194,6 +194,64 @@ def test_repeated_delivery_counts_once(spark):
     assert [(r.dt, r.userid, r.clicks) for r in counts] == [("2026-03-02", "u", 2)]
 
 
+def test_quarantine_summary_counts_each_record_once(spark):
+    # Made-up click records: a repeated delivery, then one record per reason.
+    rows = _log_rows(["1772409600000 N C u 1", "", "1772409600000 N C u",
+                      "x N C u 1", "1772409600000 N  C u 1", "1772409600000 N C u 1"])
+    late = (None, "", "ad_log", 1, 0, dt.datetime(2026, 3, 3, 0, 0, 5, tzinfo=dt.timezone.utc))
+    log = spark.createDataFrame(rows + [rows[1], late], LOG_SCHEMA)
+    got = sorted(tuple(r) for r in ad_clicks.quarantine_summary(log).collect())
+    assert got == [("2026-03-02", "bad_time", 1), ("2026-03-02", "empty", 1),
+                   ("2026-03-02", "empty_field", 1), ("2026-03-02", "too_few_fields", 1),
+                   ("2026-03-03", "empty", 1)]
+
+
+def test_ban_audit_names_the_crossing_day_and_ads(spark):
+    """Brute force: the audit equals the ban rule replayed over the arrival batches."""
+    from clickforge.streaming.ad_pipeline import ban_audit, with_arrival_batch
+
+    day = 1772409600000
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # (value, arrival second): "hot" crosses on ads 1 and 2 in the same batch,
+    # "late" crosses later on one day only, "listed" is banned beforehand and
+    # "calm" stays at the threshold.
+    arrivals = ([(f"{day} N C hot 1", s) for s in range(31)]
+                + [(f"{day} N C hot 2", s) for s in range(31)]
+                + [(f"{day} N C listed 1", s) for s in range(40)]
+                + [(f"{day} N C calm 1", s) for s in range(30)]
+                + [(f"{day} N C late 3", 40 + s) for s in range(20)]
+                + [(f"{day + 86_400_000} N C late 3", 40 + s) for s in range(20)]
+                + [(f"{day} N C late 3", 70 + s) for s in range(11)])
+    rows = [(None, v, "ad_log", 0, i, base + dt.timedelta(seconds=s))
+            for i, (v, s) in enumerate(arrivals)]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    listed = spark.createDataFrame([("listed",)], "userid string")
+    clicks = with_arrival_batch(ad_clicks.valid_clicks(log))
+    got = sorted(tuple(r) for r in ban_audit(clicks, listed, 30)
+                 .select("userid", "ban_batch", "dt", "adid", "clicks").collect())
+
+    per_batch = {}
+    for r in clicks.collect():
+        if r.userid != "listed":
+            batches = per_batch.setdefault((r.dt, r.userid, r.adid), {})
+            batches[r.batch] = batches.get(r.batch, 0) + 1
+    crossings = {}
+    for key, batches in per_batch.items():
+        total = 0
+        for b in sorted(batches):
+            total += batches[b]
+            if total > 30:
+                crossings[key] = (b, total)
+                break
+    expected = []
+    for user in {k[1] for k in crossings}:
+        first = min(b for k, (b, _) in crossings.items() if k[1] == user)
+        expected += [(user, first, k[0], k[2], c) for k, (b, c) in crossings.items()
+                     if k[1] == user and b == first]
+    assert got == sorted(expected)
+    assert [(r[0], r[3]) for r in got] == [("hot", "1"), ("hot", "2"), ("late", "3")]
+
+
 def test_minute_series_orders_across_midnight(spark):
     log = spark.createDataFrame(_log_rows(["1772496000000 N C u 7", "1772495940000 N C u 7",
                                            "1772495945000 N C u 7"]), LOG_SCHEMA)

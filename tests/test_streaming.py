@@ -12,7 +12,7 @@ from clickforge.functions.adlog import event_day
 from clickforge.plans.ad_clicks import valid_clicks
 from clickforge.sources.tables import read_table
 from clickforge.streaming import word_counts as wc
-from clickforge.streaming.ad_pipeline import (AdClickPipeline, backfill_accepted,
+from clickforge.streaming.ad_pipeline import (AdClickPipeline, backfill_accepted, ban_audit,
                                               with_arrival_batch)
 
 DRAIN = {"availableNow": True}
@@ -144,6 +144,10 @@ def test_replay_equals_backfill(spark, small_dir, tmp_folder):
     assert sorted(tuple(r) for r in pipeline.bans().collect()) == sorted(
         tuple(r) for r in bans.collect())
     assert bans.count() > listed.count()
+    audited = ban_audit(clicks_df, listed, threshold=2).select("userid", "ban_batch").distinct()
+    new_bans = pipeline.bans().where(F.col("ban_batch") >= 0)
+    assert sorted(tuple(r) for r in audited.collect()) == sorted(
+        tuple(r) for r in new_bans.collect())
 
 
 LINE_SCHEMA = "source_file string, line_no long, arrived_at timestamp, line string"
