@@ -47,10 +47,14 @@ def write_n_files(df: DataFrame, path: str, n: int, columns: list[str] | None =
 
 def write_partitioned_tsv(df: DataFrame, path: str, by: str,
                           columns: list[str] | None = None) -> None:
-    """Write rows as tab-separated lines, one output directory per value of ``by``."""
+    """Write rows as tab-separated lines, one output directory per value of ``by``.
+
+    Rows are not shuffled by ``by``: a few values (five prefix buckets, one
+    of them holding most rows) would leave one task per value.  Every task
+    writes its own file into each directory whose value it holds instead.
+    """
     cols = columns or [c for c in df.columns if c != by]
     (df.select(tsv_line(cols, "null").alias("value"), by)
-     .repartition(by)
      .write.mode("overwrite").option("lineSep", "\n").partitionBy(by).text(path))
 
 

@@ -115,6 +115,10 @@ def test_observed_totals_do_not_double(spark, tmp_folder):
 def test_broadcast_check_is_bounded(spark):
     assert fits_broadcast(spark.range(10), 10)
     assert not fits_broadcast(spark.range(11), 10)
+    names = spark.createDataFrame([(1, "x" * 100), (2, None)], "id long, name string")
+    # Two rows of two values (8 bytes each) plus 100 bytes of text: 132 bytes.
+    assert fits_broadcast(names, 10, max_bytes=132)
+    assert not fits_broadcast(names, 10, max_bytes=131)
 
 
 def test_seeded_folds(spark):
