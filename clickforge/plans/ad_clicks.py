@@ -22,7 +22,7 @@ from clickforge.functions.adlog import (arrival_day, event_day, event_minute, mi
                                         with_click_fields, with_rejection_reason)
 from clickforge.operators.joins import lookup_with_default
 from clickforge.operators.ranking import top_n_per_group
-from clickforge.operators.records import distinct_records, split_valid
+from clickforge.operators.records import TOPIC_RECORD_KEY, distinct_records, split_valid
 from clickforge.sources.tables import read_table
 
 # Clicks of one user on one ad within one day above this count earn a ban.
@@ -52,8 +52,22 @@ def parse_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def valid_clicks(log: DataFrame) -> DataFrame:
-    return parse_log(log)[0]
+def valid_clicks(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct valid clicks; ``columns`` keeps only the listed click columns.
+
+    With ``columns``, records are parsed and invalid ones dropped before the
+    de-duplication, which then runs over the record position and the listed
+    columns only.  Repeated deliveries are identical copies, so this keeps one
+    row per record as de-duplicating the raw rows would, while the shuffle
+    over the largest table carries a few narrow columns of valid records
+    instead of every raw field.
+    """
+    if columns is None:
+        return parse_log(log)[0]
+    good = (with_click_fields(log.select(*TOPIC_RECORD_KEY, "msg_value", "kafka_ts"))
+            .where(F.col("_valid"))
+            .withColumn("dt", event_day(F.col("ts_ms"))))
+    return distinct_records(good.select(*TOPIC_RECORD_KEY, *columns)).select(*columns)
 
 
 def parsed_clicks(log: DataFrame, quarantine_path: str | None = None) -> DataFrame:
@@ -278,8 +292,8 @@ FROM ({VALID_CLICKS_SQL}) c
 
 # Jobs over a table folder: each reads the tables it needs and returns the result.
 
-def _clicks(spark: SparkSession, folder: str) -> DataFrame:
-    return valid_clicks(load_log(spark, folder))
+def _clicks(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    return valid_clicks(load_log(spark, folder), columns)
 
 
 def run_ad_log_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,29 +311,30 @@ def run_ad_clicks_not_blacklisted(spark: SparkSession, folder: str) -> DataFrame
 
 
 def run_ad_daily_user_clicks(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_user_clicks(_clicks(spark, folder))
+    return daily_user_clicks(_clicks(spark, folder, ["dt", "userid", "adid"]))
 
 
 def run_ad_daily_area_city_clicks(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_area_city_clicks(_clicks(spark, folder))
+    return daily_area_city_clicks(
+        _clicks(spark, folder, ["dt", "area", "city", "adid"]))
 
 
 def run_ad_minute_series(spark: SparkSession, folder: str) -> DataFrame:
-    return minute_series(_clicks(spark, folder))
+    return minute_series(_clicks(spark, folder, ["adid", "ts_ms"]))
 
 
 def run_ad_users_over_threshold(spark: SparkSession, folder: str,
                                 threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    return users_over_threshold(_clicks(spark, folder), threshold)
+    return users_over_threshold(_clicks(spark, folder, ["dt", "userid", "adid"]), threshold)
 
 
 def run_ad_area_top_ads_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return area_top_ads_daily(_clicks(spark, folder), 3)
+    return area_top_ads_daily(_clicks(spark, folder, ["dt", "area", "adid"]), 3)
 
 
 def run_ad_user_clicks_with_age(spark: SparkSession, folder: str) -> DataFrame:
     users = read_table(spark, folder, "site_users", ["user_id", "age"])
-    return user_clicks_with_age(_clicks(spark, folder), users)
+    return user_clicks_with_age(_clicks(spark, folder, ["userid"]), users)
 
 
 def run_click_log_row_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,7 +351,8 @@ def run_ad_ban_audit(spark: SparkSession, folder: str,
     from clickforge.streaming.ad_pipeline import ban_audit, with_arrival_batch
 
     listed = read_table(spark, folder, "banned_users", ["userid"])
-    return ban_audit(with_arrival_batch(_clicks(spark, folder)), listed, threshold)
+    clicks = _clicks(spark, folder, ["kafka_ts", "dt", "userid", "adid"])
+    return ban_audit(with_arrival_batch(clicks), listed, threshold)
 
 
 def run_clicks_per_msg_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,7 +360,7 @@ def run_clicks_per_msg_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ad_clicks_publish(spark: SparkSession, folder: str, topic: str = "ad_clean") -> DataFrame:
-    return publish_frame(_clicks(spark, folder), topic)
+    return publish_frame(_clicks(spark, folder, ["userid", "msg_value"]), topic)
 
 
 def run_ad_clicks_typed_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,7 +383,7 @@ def run_ad_blacklist_insert(spark: SparkSession, folder: str,
     banned = read_table(spark, folder, "banned_users", ["userid", "banned_at", "reason"])
     table = work_dir(spark, "ad_blacklist")
     banned.write.mode("overwrite").parquet(table)
-    candidates = users_over_threshold(_clicks(spark, folder), threshold)
+    candidates = users_over_threshold(_clicks(spark, folder, ["dt", "userid", "adid"]), threshold)
     new_rows = candidates.select(
         "userid", F.current_timestamp().alias("banned_at"),
         F.lit("click_threshold").alias("reason"))
@@ -393,7 +409,7 @@ def run_ad_totals_upsert_add(spark: SparkSession, folder: str,
 
     from datetime import datetime
 
-    clicks = _clicks(spark, folder)
+    clicks = _clicks(spark, folder, ["kafka_ts", "dt", "userid", "adid"])
     cut_micros = int(datetime.fromisoformat(split_at.replace("Z", "+00:00")).timestamp() * 1_000_000)
     early = F.unix_micros("kafka_ts") < F.lit(cut_micros)
     keys = ["dt", "userid", "adid"]
