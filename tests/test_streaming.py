@@ -241,3 +241,10 @@ def test_compacted_state_gives_the_same_totals(spark, tmp_folder):
     assert totals == [("u1", "1", 33)] + sorted(("u2", str(s), 1) for s in (0, 3, 6, 9, 12, 15))
     counts = sorted(r.accepted for r in pipeline.batch_counts().collect())
     assert counts == [1, 1, 6, 9, 11, 11]
+    # Every delivery lies within the trailing two minutes; the trend's panes
+    # pass through two snapshots on the way.
+    assert os.path.isdir(pipeline.snapshot_path("panes", 5))
+    trend = sorted((r.adid, [tuple(m) for m in r.minutes])
+                   for r in pipeline.last_trend().collect())
+    assert trend == sorted([("1", [("01:00", 33)])]
+                           + [(str(s), [("01:00", 1)]) for s in (0, 3, 6, 9, 12, 15)])
