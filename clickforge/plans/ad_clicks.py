@@ -370,8 +370,9 @@ def run_ad_clicks_typed_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     from clickforge.sources.files import read_snapshot
 
     path = work_dir(spark, "ad_clicks_snapshot")
-    save_snapshot(parsed_clicks(load_log(spark, folder)), path)
-    return read_snapshot(spark, path)
+    clicks = parsed_clicks(load_log(spark, folder))
+    save_snapshot(clicks, path)
+    return read_snapshot(spark, path, clicks.schema)
 
 
 def run_ad_blacklist_insert(spark: SparkSession, folder: str,

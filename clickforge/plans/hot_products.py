@@ -141,6 +141,82 @@ def hot_products_daily(actions: DataFrame, products: DataFrame, cities: DataFram
     return ranked.select("action_date", "area", "product_name", "click_cnt", "city_remark", "rank")
 
 
+# The report as Spark SQL over temporary views: the same steps as the DataFrame
+# form (filter, star join, counts per city, remark from array functions, rank).
+# Placeholders: {hint}, the view names, {other} and {n}.
+HOT_PRODUCTS_SPARK_SQL = """
+WITH clicks AS (
+  SELECT {hint} c.area, p.product_name, c.city_name
+  FROM {actions} a
+  JOIN {products} p ON p.product_id = a.click_product_id
+  JOIN {cities} c ON c.city_id = a.city_id
+  WHERE a.click_product_id > -1
+),
+per_city AS (
+  SELECT area, product_name, city_name, count(*) AS cnt
+  FROM clicks GROUP BY area, product_name, city_name
+),
+per_product AS (
+  SELECT area, product_name, sum(cnt) AS click_cnt, count(*) AS n_cities,
+         slice(array_sort(collect_list(named_struct('neg_cnt', -cnt, 'city', city_name))), 1, 2)
+           AS leading
+  FROM per_city GROUP BY area, product_name
+),
+shares AS (
+  SELECT area, product_name, click_cnt, n_cities,
+         transform(leading, t -> named_struct(
+           'city', t.city, 'share', (-t.neg_cnt * 100) div click_cnt)) AS shown
+  FROM per_product
+),
+remarked AS (
+  SELECT area, product_name, click_cnt,
+         array_join(
+           CASE WHEN n_cities > 2
+                THEN concat(transform(shown, s -> concat(s.city, ' ', CAST(s.share AS STRING), '%')),
+                            array(concat('{other}', ' ',
+                                         CAST(100 - aggregate(shown, 0L, (acc, s) -> acc + s.share)
+                                              AS STRING), '%')))
+                ELSE transform(shown, s -> concat(s.city, ' ', CAST(s.share AS STRING), '%'))
+           END, ', ') AS city_remark
+  FROM shares
+)
+SELECT area, product_name, click_cnt, city_remark, rank
+FROM (SELECT *, rank() OVER (PARTITION BY area ORDER BY click_cnt DESC) AS rank FROM remarked) r
+WHERE rank <= {n}
+"""
+
+
+def hot_products_report_sql(spark: SparkSession, actions: DataFrame, products: DataFrame,
+                            cities: DataFrame, n: int = 3,
+                            other_label: str = OTHER_LABEL) -> DataFrame:
+    """The hot-products report written in Spark SQL over temporary views.
+
+    Catalyst plans it like the DataFrame form.  The dimensions get a broadcast
+    hint only after the same size check; the views are dropped once the query
+    is analysed, so concurrent calls do not see each other's inputs.
+    """
+    import uuid
+
+    from clickforge.operators.joins import fits_broadcast
+
+    suffix = uuid.uuid4().hex[:8]
+    views = {"actions": f"visits_{suffix}", "products": f"products_{suffix}",
+             "cities": f"cities_{suffix}"}
+    products = products.select("product_id", "product_name")
+    cities = cities.select("city_id", "city_name", "area")
+    small = [alias for alias, dim in (("p", products), ("c", cities)) if fits_broadcast(dim)]
+    hint = f"/*+ BROADCAST({', '.join(small)}) */" if small else ""
+    actions.createOrReplaceTempView(views["actions"])
+    products.createOrReplaceTempView(views["products"])
+    cities.createOrReplaceTempView(views["cities"])
+    try:
+        return spark.sql(HOT_PRODUCTS_SPARK_SQL.format(
+            hint=hint, other=other_label.replace("'", "''"), n=int(n), **views))
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)
+
+
 def register_inputs(spark: SparkSession, folder: str, database: str,
                     location: str | None = None) -> None:
     """Expose the three input tables of a table folder in the catalog database."""
@@ -260,6 +336,11 @@ def run_hot_products_report(spark: SparkSession, folder: str, n: int = 3,
     return hot_products_from_catalog(spark, database, "hot_products", n)
 
 
+def run_hot_products_report_sql(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """The flagship report through Spark SQL over temporary views of the tables."""
+    return hot_products_report_sql(spark, *load_inputs(spark, folder), n=n)
+
+
 def run_hot_products_top3(spark: SparkSession, folder: str) -> DataFrame:
     return hot_products_top(*load_inputs(spark, folder), n=3)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -57,6 +58,12 @@ def read_sequence_file(spark: SparkSession, path: str, schema: str) -> DataFrame
     return spark.createDataFrame(pairs, schema)
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Reload a typed snapshot written by ``sinks.snapshot.save_snapshot``."""
-    return spark.read.parquet(path)
+def read_snapshot(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Reload a typed snapshot written by ``sinks.snapshot.save_snapshot``.
+
+    With ``schema`` the rows are conformed to it (columns matched by name,
+    reordered and cast where the cast is safe); a missing column or an unsafe
+    cast is an error rather than a silent change of type.
+    """
+    df = spark.read.parquet(path)
+    return df.to(schema) if schema is not None else df

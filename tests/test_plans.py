@@ -62,6 +62,10 @@ def test_hot_products_on_built_rows(spark):
                    ("North", "two ", 1, "Alpha 100%", 2)]
     assert "BroadcastHashJoin" in plan_of(report)
     assert "BatchEvalPython" not in plan_of(report) and "ArrowEvalPython" not in plan_of(report)
+    in_sql = hot_products.hot_products_report_sql(spark, visits, products, cities)
+    assert sorted((r.area or "", r.product_name, r.click_cnt, r.city_remark, r.rank)
+                  for r in in_sql.collect()) == got
+    assert "BroadcastHashJoin" in plan_of(in_sql) and "WindowGroupLimit" in plan_of(in_sql)
 
 
 def test_order_enrichment_last_name_wins_and_strategies_agree(spark):

@@ -14,6 +14,7 @@ from oracle import assert_same, duck
 
 CASES = [
     (hot_products.run_hot_products_report, hot_products.HOT_PRODUCTS_REPORT_SQL),
+    (hot_products.run_hot_products_report_sql, hot_products.HOT_PRODUCTS_REPORT_SQL),
     (hot_products.run_hot_products_top3, hot_products.HOT_PRODUCTS_TOP3_SQL),
     (hot_products.run_hot_products_beyond_top3, hot_products.HOT_PRODUCTS_BEYOND_TOP3_SQL),
     (hot_products.run_area_product_clicks, hot_products.AREA_PRODUCT_CLICKS_SQL),
