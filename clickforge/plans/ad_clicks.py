@@ -22,7 +22,7 @@ from clickforge.functions.adlog import (arrival_day, event_day, event_minute, mi
                                         with_click_fields, with_rejection_reason)
 from clickforge.operators.joins import lookup_with_default
 from clickforge.operators.ranking import top_n_per_group
-from clickforge.operators.records import TOPIC_RECORD_KEY, distinct_records, split_valid
+from clickforge.operators.records import TOPIC_RECORD_KEY, distinct_records
 from clickforge.sources.tables import read_table
 
 # Clicks of one user on one ad within one day above this count earn a ban.
@@ -37,45 +37,48 @@ def load_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "ad_click_log", LOG_COLUMNS)
 
 
-def parse_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct records split into (clicks, rejected).
-
-    Clicks carry ``ts_ms`` (epoch ms), ``ts``, ``dt`` (UTC day) and the four
-    text fields beside the record position; rejected rows keep the raw value
-    and position for the quarantine.
-    """
-    parsed = with_click_fields(distinct_records(log))
-    good, bad = split_valid(parsed, "_valid")
-    good = good.withColumn("dt", event_day(F.col("ts_ms"))).drop("_valid")
-    bad = bad.select("topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_key",
-                     "msg_value")
-    return good, bad
+# Every column a valid click can carry: the raw record and its parsed fields.
+CLICK_COLUMNS = LOG_COLUMNS + ["ts_ms", "ts", "dt", "area", "city", "userid", "adid"]
 
 
 def valid_clicks(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Distinct valid clicks; ``columns`` keeps only the listed click columns.
-
-    With ``columns``, records are parsed and invalid ones dropped before the
-    de-duplication, which then runs over the record position and the listed
-    columns only.  Repeated deliveries are identical copies, so this keeps one
-    row per record as de-duplicating the raw rows would, while the shuffle
-    over the largest table carries a few narrow columns of valid records
-    instead of every raw field.
+    """Distinct valid clicks with the listed columns (default ``CLICK_COLUMNS``).
+
+    Records are parsed and invalid ones dropped before the de-duplication,
+    which then runs over the record position and the listed columns only.
+    Repeated deliveries are identical copies and parse alike, so this keeps
+    one row per record as de-duplicating the raw rows would, while the
+    shuffle over the largest table carries only valid records and only the
+    columns a report needs; Catalyst prunes the rest from the scan.
     """
-    if columns is None:
-        return parse_log(log)[0]
-    good = (with_click_fields(log.select(*TOPIC_RECORD_KEY, "msg_value", "kafka_ts"))
-            .where(F.col("_valid"))
+    cols = list(columns) if columns is not None else CLICK_COLUMNS
+    good = (with_click_fields(log).where(F.col("_valid"))
             .withColumn("dt", event_day(F.col("ts_ms"))))
-    return distinct_records(good.select(*TOPIC_RECORD_KEY, *columns)).select(*columns)
+    keep = TOPIC_RECORD_KEY + [c for c in cols if c not in TOPIC_RECORD_KEY]
+    return distinct_records(good.select(*keep)).select(*cols)
+
+
+def rejected_records(log: DataFrame) -> DataFrame:
+    """Distinct rejected records: raw value, position, arrival time and the reason."""
+    rejected = (with_rejection_reason(log.select(*LOG_COLUMNS))
+                .where(F.col("reason").isNotNull()))
+    return distinct_records(rejected)
+
+
+def parse_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(distinct valid clicks, distinct rejected records) of a raw click log.
+
+    Each side is de-duplicated on its own after the split, so no shuffle
+    carries both, and neither carries the other's rows.
+    """
+    return valid_clicks(log), rejected_records(log)
 
 
 def parsed_clicks(log: DataFrame, quarantine_path: str | None = None) -> DataFrame:
     """Typed clicks; invalid records go to ``quarantine_path`` when given."""
-    good, bad = parse_log(log)
     if quarantine_path:
-        bad.write.mode("overwrite").parquet(quarantine_path)
-    return good.select(*PARSED_COLUMNS)
+        rejected_records(log).write.mode("overwrite").parquet(quarantine_path)
+    return valid_clicks(log, PARSED_COLUMNS)
 
 
 def not_blacklisted(clicks: DataFrame, banned: DataFrame) -> DataFrame:

@@ -94,8 +94,9 @@ def test_repeated_delivery_and_invalid_records(spark, tmp_folder):
     topic.deliver(clicks(2), 0, offsets=[0, 1])  # the first two records delivered again
     pipeline = run_pipeline(spark, tmp_folder, topic)
     assert [r.clicks for r in pipeline.user_totals().collect()] == [3]
-    quarantined = spark.read.parquet(pipeline.path("quarantine")).count()
-    assert quarantined == 2
+    quarantined = spark.read.parquet(pipeline.path("quarantine"))
+    assert sorted((r.msg_value, r.reason) for r in quarantined.collect()) == [
+        ("", "empty"), ("12x North Alpha u1 1", "bad_time")]
 
 
 def test_micro_batch_applied_twice_changes_nothing(spark, tmp_folder):
