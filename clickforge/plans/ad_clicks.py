@@ -405,8 +405,10 @@ def run_ad_totals_upsert_add(spark: SparkSession, folder: str,
     """Stored per-day user/ad totals up to ``split_at``, merged with the later records.
 
     The stored state and the delta are both counted from the log, split on
-    arrival time; the delta is merged under a batch id, then merged again
-    under the same id to show that a repeated batch adds nothing.
+    arrival time, in one pass: the counts of both parts are written once to
+    the shared work folder (which also ends their lineage) and each part is
+    applied from there.  The delta is merged under a batch id, then merged
+    again under the same id to show that a repeated batch adds nothing.
     """
     from clickforge.session import work_dir
     from clickforge.sinks.tables import AdditiveTable
@@ -415,11 +417,15 @@ def run_ad_totals_upsert_add(spark: SparkSession, folder: str,
 
     clicks = _clicks(spark, folder, ["kafka_ts", "dt", "userid", "adid"])
     cut_micros = int(datetime.fromisoformat(split_at.replace("Z", "+00:00")).timestamp() * 1_000_000)
-    early = F.unix_micros("kafka_ts") < F.lit(cut_micros)
     keys = ["dt", "userid", "adid"]
+    staged = work_dir(spark, "ad_user_counts")
+    (clicks.withColumn("part", (F.unix_micros("kafka_ts") >= F.lit(cut_micros)).cast("int"))
+     .groupBy("part", *keys).agg(F.count(F.lit(1)).alias("clicks"))
+     .write.partitionBy("part").parquet(staged))
+    counts = spark.read.parquet(staged)
     table = AdditiveTable(spark, work_dir(spark, "ad_user_totals"), keys, ["clicks"])
-    table.apply(daily_user_clicks(clicks.where(early)), batch_id=0)
-    delta = daily_user_clicks(clicks.where(~early))
+    table.apply(counts.where(F.col("part") == 0).drop("part"), batch_id=0)
+    delta = counts.where(F.col("part") == 1).drop("part")
     table.apply(delta, batch_id=1)
     table.apply(delta, batch_id=1)
     return table.read().select("dt", "userid", "adid", "clicks")
