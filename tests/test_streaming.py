@@ -74,6 +74,10 @@ def test_no_ban_when_clicks_spread_over_ads_or_days(spark, tmp_folder):
     pipeline = run_pipeline(spark, tmp_folder, topic)
     assert pipeline.bans().count() == 0
     assert sum(r.clicks for r in pipeline.user_totals().collect()) == 80
+    # Per-day totals are stored by day; a read for one day touches that day only.
+    one_day = pipeline._state("user_totals", days=["2026-03-03"])
+    assert [(r.dt, r.userid, r.clicks) for r in one_day.collect()] == [("2026-03-03", "u2", 20)]
+    assert "PartitionFilters: [" in one_day._jdf.queryExecution().executedPlan().toString()
 
 
 def test_listed_users_always_dropped_and_late_click_keeps_its_day(spark, tmp_folder):
