@@ -309,8 +309,8 @@ def run_ad_log_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_ad_clicks_not_blacklisted(spark: SparkSession, folder: str) -> DataFrame:
     banned = read_table(spark, folder, "banned_users", ["userid"])
-    return not_blacklisted(_clicks(spark, folder), banned).select(
-        "kafka_partition", "kafka_offset", "ts", "area", "city", "userid", "adid")
+    columns = ["kafka_partition", "kafka_offset", "ts", "area", "city", "userid", "adid"]
+    return not_blacklisted(_clicks(spark, folder, columns), banned).select(*columns)
 
 
 def run_ad_daily_user_clicks(spark: SparkSession, folder: str) -> DataFrame:
