@@ -44,14 +44,14 @@ def run_stream_running_word_count(spark: SparkSession, folder: str) -> DataFrame
     out = work_dir(spark, "stream_running_words")
     _drain(wc.start_running_counts(_lines(spark, folder), out, work_dir(spark, "ckpt"),
                                    trigger=DRAIN))
-    return wc.read_running_counts(spark, out)
+    return wc.read_running_counts(spark, out, complete=True)
 
 
 def run_stream_running_char_count(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "stream_running_chars")
     _drain(wc.start_running_counts(_lines(spark, folder), out, work_dir(spark, "ckpt"),
                                    unit="char", trigger=DRAIN))
-    return wc.read_running_counts(spark, out, "char")
+    return wc.read_running_counts(spark, out, "char", complete=True)
 
 
 def run_stream_sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:

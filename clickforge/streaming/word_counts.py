@@ -72,9 +72,20 @@ def start_running_counts(lines: DataFrame, out: str, checkpoint: str, unit: str
     return _start(counts, _per_batch_writer(out, lambda df: df), checkpoint, trigger, output_mode)
 
 
-def read_running_counts(spark: SparkSession, out: str, unit: str = "word") -> DataFrame:
-    """The latest emitted count of every unit (works for complete and update modes)."""
+def read_running_counts(spark: SparkSession, out: str, unit: str = "word",
+                        complete: bool = False) -> DataFrame:
+    """The latest emitted count of every unit.
+
+    In ``complete`` mode the newest micro-batch's output holds every total, so
+    only that folder is read (a partition filter on ``batch_id``); otherwise
+    (``update`` mode) each unit's count comes from the last micro-batch that
+    emitted it.
+    """
     data = spark.read.parquet(out)
+    if complete:
+        newest = data.agg(F.max("batch_id")).first()[0]
+        return data.where(F.col("batch_id") == F.lit(newest)).select(
+            unit, F.col("count").cast("bigint").alias("count"))
     return data.groupBy(unit).agg(F.max_by("count", "batch_id").cast("bigint").alias("count"))
 
 

@@ -211,6 +211,8 @@ def test_running_counts_resume_after_restart(spark, tmp_folder):
     run()
     got = sorted(tuple(r) for r in wc.read_running_counts(spark, out).collect())
     assert got == [("a", 2), ("b", 2), ("c", 1)]
+    newest_only = wc.read_running_counts(spark, out, complete=True)
+    assert sorted(tuple(r) for r in newest_only.collect()) == got
 
 
 @pytest.mark.parametrize("unit,expected", [("word", {"a": 3, "b": 1}), ("char", {"a": 3, " ": 1, "b": 1})])
