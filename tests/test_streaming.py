@@ -113,6 +113,37 @@ def test_micro_batch_applied_twice_changes_nothing(spark, tmp_folder):
     assert pipeline.bans().count() == 1
 
 
+class FailingOnce(AdClickPipeline):
+    """Fails micro-batch 1 once, after its bans are written and before its totals."""
+
+    failed = False
+
+    def _write_outputs(self, records, accepted, batch_id, last):
+        if batch_id == 1 and not FailingOnce.failed:
+            FailingOnce.failed = True
+            raise RuntimeError("executor lost")
+        super()._write_outputs(records, accepted, batch_id, last)
+
+
+def test_restart_after_a_failed_micro_batch_loses_and_doubles_nothing(spark, tmp_folder):
+    topic = Topic(spark, tmp_folder)
+    topic.deliver(clicks(30) + clicks(2, user="u2"), 0)
+    topic.deliver(clicks(5) + clicks(2, user="u2"), 3)
+    topic.deliver(clicks(4) + clicks(2, user="u2"), 6)
+    state, ckpt = os.path.join(tmp_folder, "state"), os.path.join(tmp_folder, "ckpt")
+    with pytest.raises(Exception):
+        FailingOnce(spark, state).start(topic.stream(), ckpt, trigger=DRAIN).awaitTermination()
+    assert FailingOnce.failed
+    pipeline = AdClickPipeline(spark, state)
+    pipeline.start(topic.stream(), ckpt, trigger=DRAIN).awaitTermination()
+    # u1 crosses 30 in the second batch (35 clicks) and is dropped from the third on.
+    assert sorted((r.userid, r.clicks) for r in pipeline.user_totals().collect()) == [
+        ("u1", 35), ("u2", 6)]
+    assert [r.clicks for r in pipeline.area_city_totals().collect()] == [41]
+    assert sorted(r.accepted for r in pipeline.batch_counts().collect()) == [2, 7, 32]
+    assert [r.userid for r in pipeline.bans().collect()] == ["u1"]
+
+
 def test_trend_covers_trailing_window(spark, tmp_folder):
     topic = Topic(spark, tmp_folder)
     topic.deliver(clicks(2, ad="7"), 0)
