@@ -1,8 +1,10 @@
 """Run one job over a table folder and save its result as Parquet.
 
-    spark-submit -m clickforge hot_products_report /data/shop /data/reports/hot
-    python -m clickforge --master 'local[*]' word_count /data/shop /tmp/wc
     python -m clickforge --list
+    python -m clickforge --master 'local[*]' word_count /data/shop /tmp/wc
+    zip -r clickforge.zip clickforge
+    spark-submit --py-files clickforge.zip clickforge/__main__.py \
+        hot_products_report /data/shop /data/reports/hot
 
 A job name ``NAME`` is the function ``run_NAME(spark, folder)`` of one of the
 job modules; the folder holds one ``<table>.parquet`` dataset per table.

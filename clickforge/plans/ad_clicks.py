@@ -308,43 +308,52 @@ def run_ad_log_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ad_clicks_not_blacklisted(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid clicks of users not on the current ad blacklist."""
     banned = read_table(spark, folder, "banned_users", ["userid"])
     columns = ["kafka_partition", "kafka_offset", "ts", "area", "city", "userid", "adid"]
     return not_blacklisted(_clicks(spark, folder, columns), banned).select(*columns)
 
 
 def run_ad_daily_user_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per event day, user and ad over the whole click log."""
     return daily_user_clicks(_clicks(spark, folder, ["dt", "userid", "adid"]))
 
 
 def run_ad_daily_area_city_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per event day, area, city and ad over the whole click log."""
     return daily_area_city_clicks(
         _clicks(spark, folder, ["dt", "area", "city", "adid"]))
 
 
 def run_ad_minute_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad, the clicks of each event minute as a time-ordered list."""
     return minute_series(_clicks(spark, folder, ["adid", "ts_ms"]))
 
 
 def run_ad_users_over_threshold(spark: SparkSession, folder: str,
                                 threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Users with more than the threshold of clicks on one ad within one event day."""
     return users_over_threshold(_clicks(spark, folder, ["dt", "userid", "adid"]), threshold)
 
 
 def run_ad_area_top_ads_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Top three ads per event day and sales area by clicks, ties sharing a rank."""
     return area_top_ads_daily(_clicks(spark, folder, ["dt", "area", "adid"]), 3)
 
 
 def run_ad_user_clicks_with_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per user with the account's stated age, 0 when no account matches."""
     users = read_table(spark, folder, "site_users", ["user_id", "age"])
     return user_clicks_with_age(_clicks(spark, folder, ["userid"]), users)
 
 
 def run_click_log_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of raw records in the click log, repeated deliveries included."""
     return click_log_row_count(read_table(spark, folder, "ad_click_log", ["kafka_offset"]))
 
 
 def run_ad_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected click records per arrival day and reason, to watch producer quality."""
     return quarantine_summary(load_log(spark, folder))
 
 
@@ -359,10 +368,12 @@ def run_ad_ban_audit(spark: SparkSession, folder: str,
 
 
 def run_clicks_per_msg_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw click records per producer key (null keys form one group)."""
     return clicks_per_msg_key(read_table(spark, folder, "ad_click_log", ["msg_key"]))
 
 
 def run_ad_clicks_publish(spark: SparkSession, folder: str, topic: str = "ad_clean") -> DataFrame:
+    """The (key, value, topic) frame of valid clicks, keyed by user, for a topic writer."""
     return publish_frame(_clicks(spark, folder, ["userid", "msg_value"]), topic)
 
 

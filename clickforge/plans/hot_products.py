@@ -342,31 +342,38 @@ def run_hot_products_report_sql(spark: SparkSession, folder: str, n: int = 3) ->
 
 
 def run_hot_products_top3(spark: SparkSession, folder: str) -> DataFrame:
+    """Top three products per area by clicks, without the city remark."""
     return hot_products_top(*load_inputs(spark, folder), n=3)
 
 
 def run_hot_products_beyond_top3(spark: SparkSession, folder: str) -> DataFrame:
+    """Products ranked below third in their area, with city remark, worst rank first."""
     return hot_products_beyond_top(*load_inputs(spark, folder), n=3)
 
 
 def run_area_product_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per sales area and product name; ids sharing a name merge."""
     return area_product_clicks(*load_inputs(spark, folder))
 
 
 def run_area_product_click_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every area and product with its clicks and its rank within the area."""
     return area_product_click_rank(*load_inputs(spark, folder))
 
 
 def run_product_city_remark(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area and product: total clicks and the remark on its two leading cities."""
     return product_city_remarks(*load_inputs(spark, folder)).select(
         "area", "product_name", "total", "city_remark")
 
 
 def run_valid_click_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visit-log rows that are real product clicks (click_product_id > -1)."""
     return valid_clicks(read_table(spark, folder, "visit_actions", VISIT_COLUMNS))
 
 
 def run_click_star_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each real click with its product name, city and area."""
     joined = click_star_join(*load_inputs(spark, folder),
                              columns=["user_id", "session_id", "action_time",
                                       "click_product_id", "city_id"])
@@ -375,6 +382,7 @@ def run_click_star_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_hot_products_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The hot-products report computed separately for each load day."""
     return hot_products_daily(*load_inputs(spark, folder), n=3)
 
 

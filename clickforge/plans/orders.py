@@ -100,6 +100,7 @@ def run_shop_files_tag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_product_name_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The current name of each product id: its last product line wins."""
     good, _ = tag_lines(load_lines(spark, folder))
     return latest_product_names(good)
 
@@ -115,10 +116,12 @@ def _enrich_and_write(spark: SparkSession, folder: str, strategy: str) -> DataFr
 
 
 def run_order_enrich_broadcast(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders with their product's current name, the product list broadcast; written as TSV."""
     return _enrich_and_write(spark, folder, "broadcast")
 
 
 def run_order_enrich_shuffle(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders with their product's current name by a salted keyed join; written as TSV."""
     return _enrich_and_write(spark, folder, "salted")
 
 

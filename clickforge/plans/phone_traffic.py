@@ -125,6 +125,7 @@ def run_phone_flow_by_prefix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_phone_prefix_bucket_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Phones, upload, download and combined bytes per number-prefix bucket."""
     good, _ = parse_flow_log(load_log(spark, folder))
     return bucket_totals(good).select("bucket", "phones", "up_flow", "down_flow", "sum_flow")
 

@@ -106,18 +106,22 @@ def run_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_char_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every character (code point) over all text lines."""
     return char_count(load_lines(spark, folder, ["line"]))
 
 
 def run_word_frequency_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source file, one mergeable map from token to count."""
     return word_frequency_map(load_lines(spark, folder, ["source_file", "line"]))
 
 
 def run_word_count_top_k(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The twenty most frequent tokens, ties by token."""
     return top_words(word_count(load_lines(spark, folder, ["line"])), k)
 
 
 def run_first_text_lines(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """The first three lines of the text feeds in file and line order."""
     return first_lines(load_lines(spark, folder), n)
 
 

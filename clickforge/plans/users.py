@@ -51,34 +51,41 @@ def load_users(spark: SparkSession, folder: str, columns: list[str] | None = Non
 # Jobs over a table folder.
 
 def run_user_age_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Average stated age over the user export, nulls skipped."""
     return age_average(load_users(spark, folder, ["age"]))
 
 
 def run_user_age_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of stated ages over the user export."""
     return age_sum(load_users(spark, folder, ["age"]))
 
 
 def run_usernames_prefixed(spark: SparkSession, folder: str) -> DataFrame:
+    """Usernames labelled 'Name:' by a function registered for SQL."""
     return prefixed_usernames(load_users(spark, folder, ["user_id", "username"]))
 
 
 def run_seeded_fold_sum(spark: SparkSession, folder: str, seed: int = 10,
                         slices: int = 2) -> DataFrame:
+    """Sum of ages with the seed added once per slice and once for the merge."""
     return seeded_fold(load_users(spark, folder, ["age"]), "age", seed, slices)
 
 
 def run_seeded_slice_aggregate(spark: SparkSession, folder: str, seed: int = 10,
                                slices: int = 4) -> DataFrame:
+    """Seeded sum per user_id slice, then across slices; empty slices add their seed."""
     users = load_users(spark, folder, ["user_id", "age"])
     return seeded_slice_sum(users.withColumn("slice", F.pmod(F.col("user_id"), F.lit(slices))),
                             "age", "slice", seed, slices)
 
 
 def run_repeated_user_records(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each distinct whole record occurs in the user export."""
     return count_by_record(load_users(spark, folder), "copies")
 
 
 def run_smallest_ages(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ten smallest stated ages, ascending, duplicates kept."""
     return smallest_ages(load_users(spark, folder, ["age"]), n)
 
 

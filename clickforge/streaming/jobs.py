@@ -34,6 +34,7 @@ def _drain(query) -> None:
 
 
 def run_stream_batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts within each arrival batch of the text stream, nothing carried over."""
     out = work_dir(spark, "stream_batch_words")
     _drain(wc.start_batch_counts(_lines(spark, folder), out, work_dir(spark, "ckpt"),
                                  trigger=DRAIN))
@@ -41,6 +42,7 @@ def run_stream_batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_stream_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Running token counts since the stream started (state store, complete mode)."""
     out = work_dir(spark, "stream_running_words")
     _drain(wc.start_running_counts(_lines(spark, folder), out, work_dir(spark, "ckpt"),
                                    trigger=DRAIN))
@@ -48,6 +50,7 @@ def run_stream_running_word_count(spark: SparkSession, folder: str) -> DataFrame
 
 
 def run_stream_running_char_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Running character counts since the stream started (state store, complete mode)."""
     out = work_dir(spark, "stream_running_chars")
     _drain(wc.start_running_counts(_lines(spark, folder), out, work_dir(spark, "ckpt"),
                                    unit="char", trigger=DRAIN))
@@ -55,6 +58,7 @@ def run_stream_running_char_count(spark: SparkSession, folder: str) -> DataFrame
 
 
 def run_stream_sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts per 12-second window sliding every 6 seconds of arrival time."""
     out = work_dir(spark, "stream_sliding_words")
     _drain(wc.start_sliding_counts(_lines(spark, folder), out, work_dir(spark, "ckpt"),
                                    trigger=DRAIN))
@@ -63,6 +67,7 @@ def run_stream_sliding_word_count(spark: SparkSession, folder: str) -> DataFrame
 
 
 def run_stream_sliding_char_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Character counts per 12-second window sliding every 6 seconds of arrival time."""
     out = work_dir(spark, "stream_sliding_chars")
     _drain(wc.start_sliding_counts(_lines(spark, folder), out, work_dir(spark, "ckpt"),
                                    unit="char", trigger=DRAIN))
@@ -71,6 +76,7 @@ def run_stream_sliding_char_count(spark: SparkSession, folder: str) -> DataFrame
 
 
 def run_stream_line_transform(spark: SparkSession, folder: str) -> DataFrame:
+    """The text stream passed through a per-micro-batch transformation unchanged."""
     out = work_dir(spark, "stream_lines")
     _drain(wc.start_transform(_lines(spark, folder), out, work_dir(spark, "ckpt"),
                               trigger=DRAIN))
@@ -129,12 +135,14 @@ def run_ad_stream_area_city_totals(spark: SparkSession, folder: str) -> DataFram
 
 def run_ad_stream_blacklist_update(spark: SparkSession, folder: str,
                                    threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """The blacklist the stream maintains: listed users plus each user from its ban batch on."""
     pipeline = _pipeline(spark, folder, "ad_blacklist", True, threshold, {"user_totals"})
     return pipeline.blacklist()
 
 
 def run_ad_stream_blacklist_filter(spark: SparkSession, folder: str,
                                    threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """The accepted click stream: every record that passes the growing blacklist."""
     pipeline = _pipeline(spark, folder, "ad_accepted", True, threshold, {"accepted"})
     return pipeline.accepted().select("kafka_partition", "kafka_offset", "batch", "ts", "area",
                                       "city", "userid", "adid")
@@ -142,6 +150,7 @@ def run_ad_stream_blacklist_filter(spark: SparkSession, folder: str,
 
 def run_ad_stream_batch_counts(spark: SparkSession, folder: str,
                                threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Accepted clicks per arrival batch of the click stream (0 for batches with none)."""
     pipeline = _pipeline(spark, folder, "ad_batch_counts", True, threshold, {"batch_counts"})
     return pipeline.batch_counts()
 
