@@ -65,6 +65,7 @@ def test_digits_and_blank(spark):
 
 
 def test_click_parsing(spark):
+    # Made-up click records, most of them deliberately malformed.
     values = [
         "1772409646007 Estrand Renford 128 12",        # valid
         "1772409646007 Estrand Renford 128 12 extra",  # extra fields ignored
@@ -82,6 +83,7 @@ def test_click_parsing(spark):
 
 
 def test_rejection_reasons_match_validity(spark):
+    # Made-up click records, most of them deliberately malformed.
     values = [
         "1772409646007 Estrand Renford 128 12",        # valid
         "1772409646007 Estrand Renford 128 12 extra",  # extra fields ignored
@@ -112,6 +114,7 @@ def test_day_and_minute_labels_are_utc(spark):
 
 
 def test_flow_lines(spark):
+    # Made-up request lines and phone numbers, some deliberately malformed.
     lines = ["1\t13600000001\tip\thost\t10\t20\t200",
              "2\t13600000001\tip\t1\t2\t200\t",
              "3\t13600000002\tip\t-\t2\t200",
@@ -125,6 +128,7 @@ def test_flow_lines(spark):
     assert tuple(rows[5])[1:] == ("13800000004", 5, 6, 11)
 
 
+# Made-up phone numbers, one per prefix bucket, plus short and empty ones.
 @pytest.mark.parametrize("phone,bucket", [("13600000000", 0), ("13712345678", 1),
                                           ("138", 2), ("13999999999", 3), ("15000000000", 4),
                                           ("13", 4), ("", 4)])

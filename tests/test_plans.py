@@ -69,6 +69,7 @@ def test_hot_products_on_built_rows(spark):
 
 
 def test_order_enrichment_last_name_wins_and_strategies_agree(spark):
+    # Made-up order and product lines, including a bad amount and a blank line.
     lines = spark.createDataFrame(
         [("order_a.txt", 1, "o1\tp1\t2"), ("order_a.txt", 2, "o2\tp9\t1"),
          ("order_a.txt", 3, "o3\tp1\tx"), ("order_a.txt", 4, "   "),
@@ -176,6 +177,7 @@ def test_frequency_maps_keep_token_free_files(spark):
     assert row == {"a": 1, "b": 5, "c": 4}
 
 
+# Tests below build made-up click records with this helper.
 def _log_rows(values):
     base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     return [(None, v, "ad_log", 0, i, base + dt.timedelta(seconds=i)) for i, v in enumerate(values)]

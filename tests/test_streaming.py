@@ -52,6 +52,7 @@ def run_pipeline(spark, folder, topic, listed=None, threshold=30, outputs=None):
 
 
 def clicks(n, user="u1", ad="1", day_ms=DAY_MS + 3_600_000):
+    """``n`` made-up click records of one user on one ad."""
     return [f"{day_ms} North Alpha {user} {ad}"] * n
 
 
