@@ -9,9 +9,10 @@ is unknown.
 Two join strategies give the same result: a broadcast lookup when the product
 list is small enough (checked by row count), and a keyed sort-merge join for
 product lists too large to copy to every task.  One product draws a large
-share of all orders, so the keyed join salts every order with a hash of its
-own values and copies each product once per salt: the hot product's orders
-are spread over many reducers instead of one.
+share of all orders, so the keyed join first finds the products holding more
+orders than an average shuffle partition, splits each such product's orders
+over several reducers by a hash of the order, and copies only those products
+once per split; all other products and orders are shuffled once, as usual.
 """
 
 from __future__ import annotations

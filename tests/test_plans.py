@@ -92,19 +92,24 @@ def test_order_enrichment_last_name_wins_and_strategies_agree(spark):
 
 
 def test_salted_join_spreads_a_hot_key(spark):
-    from clickforge.operators.joins import salted_join
+    from clickforge.operators.joins import hot_key_salts, salted_join
 
+    # A third of 4000 facts share one key; the rest have keys of their own.
     facts = spark.range(4000).select(F.col("id").alias("order"),
                                      F.when(F.col("id") % 3 == 0, "hot")
                                      .otherwise(F.concat(F.lit("k"), F.col("id").cast("string")))
                                      .alias("pid"))
+    facts = facts.union(spark.createDataFrame([(9999, None)], "order long, pid string"))
     dim = spark.createDataFrame([("hot", "Hot name"), ("k1", "One")], "pid string, name string")
-    joined = salted_join(facts, dim, "pid", buckets=8)
-    assert joined.count() == 4000
+    salts = hot_key_salts(facts, "pid", partitions=8, max_buckets=8)
+    assert [(r.pid, r._salts) for r in salts.collect()] == [("hot", 3)]
+    joined = salted_join(facts, dim, "pid", partitions=8, max_buckets=8)
+    assert joined.count() == 4001
     assert joined.where("name = 'Hot name'").count() == 1334
-    spread = facts.where("pid = 'hot'").withColumn(
-        "_s", F.pmod(F.xxhash64("order", "pid"), F.lit(8))).select("_s").distinct().count()
-    assert spread == 8
+    assert joined.where("name = 'One'").count() == 1
+    assert joined.where("pid IS NULL AND name IS NULL").count() == 1
+    # Without a hot key the join is a plain keyed join.
+    assert hot_key_salts(facts.where("pid <> 'hot'"), "pid", partitions=8) is None
 
 
 def test_observed_totals_do_not_double(spark, tmp_folder):
