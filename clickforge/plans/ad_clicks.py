@@ -134,6 +134,28 @@ def quarantine_summary(log: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records")))
 
 
+# Arrival-delay bands (arrival time minus event time) with their upper bounds in
+# seconds, in order; a negative delay is "early", past the last bound "over_30h".
+DELAY_BANDS = [("under_1m", 60), ("1m_5m", 300), ("5m_1h", 3_600), ("1h_6h", 21_600),
+               ("6h_30h", 108_000)]
+
+
+def arrival_delay_bands(clicks: DataFrame, bands: list[tuple[str, int]] = DELAY_BANDS) -> DataFrame:
+    """Valid clicks per (event day, arrival-delay band), to size late-data handling.
+
+    ``clicks`` carry ``dt``, ``ts_ms`` and ``kafka_ts``.  The delay is the
+    arrival time minus the event time, in microseconds, so sub-millisecond
+    arrival times are kept.
+    """
+    delay_us = F.unix_micros(F.col("kafka_ts")) - F.col("ts_ms") * F.lit(1000)
+    band = F.when(delay_us < 0, F.lit("early"))
+    for label, upper_s in bands:
+        band = band.when(delay_us < F.lit(upper_s * 1_000_000), F.lit(label))
+    band = band.otherwise(F.lit("over_30h"))
+    return (clicks.groupBy("dt", band.alias("delay_band"))
+            .agg(F.count(F.lit(1)).alias("clicks")))
+
+
 def users_over_threshold(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Users with more than ``threshold`` clicks on one ad within one event day."""
     counts = daily_user_clicks(clicks)
@@ -286,6 +308,19 @@ WHERE reason IS NOT NULL
 GROUP BY ALL
 """
 
+AD_ARRIVAL_DELAY_BANDS_SQL = f"""
+SELECT dt, CASE WHEN d < 0 THEN 'early'
+                WHEN d < 60000000 THEN 'under_1m'
+                WHEN d < 300000000 THEN '1m_5m'
+                WHEN d < 3600000000 THEN '5m_1h'
+                WHEN d < 21600000000 THEN '1h_6h'
+                WHEN d < 108000000000 THEN '6h_30h'
+                ELSE 'over_30h' END AS delay_band,
+       count(*)::BIGINT AS clicks
+FROM (SELECT dt, epoch_us(kafka_ts) - ts_ms * 1000 AS d FROM ({VALID_CLICKS_SQL}) c) x
+GROUP BY ALL
+"""
+
 AD_CLICKS_PUBLISH_SQL = f"""
 SELECT userid AS key, array_to_string(f[1:5], ' ') AS value,
        'ad_clean' AS topic
@@ -357,6 +392,11 @@ def run_ad_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine_summary(load_log(spark, folder))
 
 
+def run_ad_arrival_delay_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid clicks per event day and arrival-delay band, to size the stream's late-data handling."""
+    return arrival_delay_bands(_clicks(spark, folder, ["dt", "ts_ms", "kafka_ts"]))
+
+
 def run_ad_ban_audit(spark: SparkSession, folder: str,
                      threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Why each user the click rule bans is banned: the day, ad and batch that crossed."""

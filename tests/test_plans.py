@@ -267,6 +267,20 @@ def test_ban_audit_names_the_crossing_day_and_ads(spark):
     assert [(r[0], r[3]) for r in got] == [("hot", "1"), ("hot", "2"), ("late", "3")]
 
 
+def test_arrival_delay_bands_on_band_edges(spark):
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    event_ms = 1772409600000  # 2026-03-02T00:00:00Z
+    # Made-up clicks arriving at these offsets (seconds) from their event time.
+    offsets = [-1, 0, 59.999999, 60, 299, 300, 3_599, 3_600, 21_600, 107_999, 108_000, 200_000]
+    rows = [(None, f"{event_ms} N C u 1", "ad_log", 0, i, base + dt.timedelta(seconds=o))
+            for i, o in enumerate(offsets)]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    clicks = ad_clicks.valid_clicks(log, ["dt", "ts_ms", "kafka_ts"])
+    got = {r.delay_band: r.clicks for r in ad_clicks.arrival_delay_bands(clicks).collect()}
+    assert got == {"early": 1, "under_1m": 2, "1m_5m": 2, "5m_1h": 2, "1h_6h": 1, "6h_30h": 2,
+                   "over_30h": 2}
+
+
 def test_minute_series_orders_across_midnight(spark):
     log = spark.createDataFrame(_log_rows(["1772496000000 N C u 7", "1772495940000 N C u 7",
                                            "1772495945000 N C u 7"]), LOG_SCHEMA)

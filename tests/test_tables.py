@@ -34,6 +34,7 @@ CASES = [
     (ad_clicks.run_ad_user_clicks_with_age, ad_clicks.AD_USER_CLICKS_WITH_AGE_SQL),
     (ad_clicks.run_ad_area_top_ads_daily, ad_clicks.AD_AREA_TOP_ADS_DAILY_SQL),
     (ad_clicks.run_ad_quarantine_summary, ad_clicks.AD_QUARANTINE_SUMMARY_SQL),
+    (ad_clicks.run_ad_arrival_delay_bands, ad_clicks.AD_ARRIVAL_DELAY_BANDS_SQL),
     (ad_clicks.run_ad_ban_audit, ad_pipeline.BAN_AUDIT_SQL),
     (ad_clicks.run_click_log_row_count, ad_clicks.CLICK_LOG_ROW_COUNT_SQL),
     (ad_clicks.run_clicks_per_msg_key, ad_clicks.CLICKS_PER_MSG_KEY_SQL),
