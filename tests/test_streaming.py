@@ -68,6 +68,21 @@ def test_ban_starts_after_the_crossing_batch(spark, tmp_folder):
     assert sorted(r.accepted for r in pipeline.batch_counts().collect()) == [0, 5, 30]
 
 
+def test_arrival_batch_cut_across_micro_batches_counts_in_full(spark, tmp_folder):
+    topic = Topic(spark, tmp_folder)
+    topic.deliver(clicks(20), 0)
+    topic.deliver(clicks(8), 3)   # arrival batch 1, first part
+    topic.deliver(clicks(5), 4)   # arrival batch 1, second part: 33 crosses 30
+    topic.deliver(clicks(4), 6)   # after the ban
+    pipeline = run_pipeline(spark, tmp_folder, topic)
+    # One micro-batch per delivered file, so arrival batch 1 spans two of them.
+    deltas = spark.read.parquet(pipeline.path("batch_counts"))
+    assert deltas.select("batch_id").distinct().count() == 4
+    assert [(r.userid, r.banned_from) for r in pipeline.blacklist().collect()] == [
+        ("u1", (T0 + dt.timedelta(seconds=3)).replace(tzinfo=None))]
+    assert [r.clicks for r in pipeline.user_totals().collect()] == [33]
+
+
 def test_no_ban_when_clicks_spread_over_ads_or_days(spark, tmp_folder):
     topic = Topic(spark, tmp_folder)
     topic.deliver(clicks(20, ad="1") + clicks(20, ad="2"), 0)
