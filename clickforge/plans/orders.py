@@ -110,8 +110,12 @@ def _enrich_and_write(spark: SparkSession, folder: str, strategy: str) -> DataFr
     from clickforge.session import work_dir
     from clickforge.sinks.text import write_tsv
 
+    from clickforge.sinks.snapshot import store_and_reload
+
     good, _ = tag_lines(load_lines(spark, folder))
-    enriched = enrich_orders(orders_of(good), latest_product_names(good), strategy)
+    enriched = store_and_reload(
+        enrich_orders(orders_of(good), latest_product_names(good), strategy),
+        work_dir(spark, f"orders_enriched_{strategy}_rows"))
     write_tsv(enriched, work_dir(spark, f"orders_enriched_{strategy}"), ["id", "pname", "amount"])
     return enriched
 

@@ -117,8 +117,11 @@ def run_phone_flow_by_prefix(spark: SparkSession, folder: str) -> DataFrame:
     from clickforge.session import work_dir
     from clickforge.sinks.text import write_partitioned_tsv
 
+    from clickforge.sinks.snapshot import store_and_reload
+
     good, _ = parse_flow_log(load_log(spark, folder))
-    totals = with_bucket(flow_totals(good))
+    totals = store_and_reload(with_bucket(flow_totals(good)),
+                              work_dir(spark, "phone_totals_by_prefix_rows"))
     write_partitioned_tsv(totals, work_dir(spark, "phone_totals_by_prefix"), "bucket",
                           TOTAL_COLUMNS)
     return totals

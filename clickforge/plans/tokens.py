@@ -99,8 +99,10 @@ def load_lines(spark: SparkSession, folder: str, columns: list[str] | None = Non
 def run_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts, also written as tab-separated text."""
     from clickforge.session import work_dir
+    from clickforge.sinks.snapshot import store_and_reload
 
-    counts = word_count(load_lines(spark, folder, ["line"]))
+    counts = store_and_reload(word_count(load_lines(spark, folder, ["line"])),
+                              work_dir(spark, "word_count_rows"))
     write_counts_tsv(counts, work_dir(spark, "word_count"))
     return counts
 
