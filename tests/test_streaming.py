@@ -83,6 +83,23 @@ def test_arrival_batch_cut_across_micro_batches_counts_in_full(spark, tmp_folder
     assert [r.clicks for r in pipeline.user_totals().collect()] == [33]
 
 
+def test_list_replaced_at_restart_applies_after_a_snapshot(spark, tmp_folder):
+    topic = Topic(spark, tmp_folder)
+    topic.deliver(clicks(1, user="u9"), 0)
+    topic.deliver(clicks(1, user="u9"), 3)
+    state, ckpt = os.path.join(tmp_folder, "state"), os.path.join(tmp_folder, "ckpt")
+    first = AdClickPipeline(spark, state, listed=spark.createDataFrame([("u8",)], "userid string"),
+                            compact_every=2)
+    first.start(topic.stream(), ckpt, trigger=DRAIN).awaitTermination()
+    assert os.path.isdir(first.snapshot_path("bans", 1))
+    topic.deliver(clicks(2, user="u9") + clicks(1, user="u7"), 6)
+    second = AdClickPipeline(spark, state, listed=spark.createDataFrame([("u9",)], "userid string"),
+                             compact_every=2)
+    second.start(topic.stream(), ckpt, trigger=DRAIN).awaitTermination()
+    assert sorted((r.userid, r.clicks) for r in second.user_totals().collect()) == [
+        ("u7", 1), ("u9", 2)]
+
+
 def test_no_ban_when_clicks_spread_over_ads_or_days(spark, tmp_folder):
     topic = Topic(spark, tmp_folder)
     topic.deliver(clicks(20, ad="1") + clicks(20, ad="2"), 0)
