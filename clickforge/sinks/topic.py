@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Producer settings of the reference deployment: buffer, batch size, linger, codec.
+# Default producer settings: 32 MiB buffer, 16 KiB batches, 1 ms linger, snappy compression.
 PRODUCER_DEFAULTS = {
     "kafka.buffer.memory": str(32 * 1024 * 1024),
     "kafka.batch.size": str(16 * 1024),
