@@ -319,3 +319,33 @@ def test_compacted_state_gives_the_same_totals(spark, tmp_folder):
                    for r in pipeline.last_trend().collect())
     assert trend == sorted([("1", [("01:00", 33)])]
                            + [(str(s), [("01:00", 1)]) for s in (0, 3, 6, 9, 12, 15)])
+
+
+class _FlakyQuery:
+    """Stands in for a started query whose connection drops ``drops`` times."""
+
+    def __init__(self, outcomes):
+        self.outcomes = outcomes
+
+    def awaitTermination(self):
+        if self.outcomes.pop(0):
+            raise RuntimeError("connection reset")
+
+
+def test_reconnecting_runner_restarts_until_a_run_ends():
+    from clickforge.sources.socket import run_with_reconnect
+
+    outcomes = [True, True, False]
+    starts = []
+
+    def start():
+        starts.append(1)
+        return _FlakyQuery(outcomes)
+
+    run_with_reconnect(start, attempts=5, wait_seconds=0)
+    assert len(starts) == 3
+
+    always = [True] * 3
+    with pytest.raises(RuntimeError):
+        run_with_reconnect(lambda: _FlakyQuery(always), attempts=3, wait_seconds=0)
+    assert always == []
