@@ -322,7 +322,7 @@ def test_compacted_state_gives_the_same_totals(spark, tmp_folder):
 
 
 class _FlakyQuery:
-    """Stands in for a started query whose connection drops ``drops`` times."""
+    """Stands in for a started query; each run takes the next outcome (True: connection drops)."""
 
     def __init__(self, outcomes):
         self.outcomes = outcomes
