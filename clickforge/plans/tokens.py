@@ -49,15 +49,17 @@ def word_frequency_map(lines: DataFrame, group_col: str = "source_file",
     Tokens are counted per (group, token) before the map is built, so a
     map holds one entry per distinct token of its group.  Two maps merge by
     adding counts per token (``merge_frequency_maps``).
+
+    One pass over the lines: a line without tokens yields a single null
+    token (``explode_outer``), so a group made only of such lines still
+    reaches the map step, where null tokens are left out.
     """
-    counts = (tokens(lines, line_col, delimiter, keep=[group_col])
-              .groupBy(group_col, "word").agg(F.count(F.lit(1)).alias("n")))
-    maps = counts.groupBy(group_col).agg(
-        F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("freq"))
-    groups = lines.select(group_col).distinct()
-    empty = F.create_map().cast("map<string,bigint>")
-    return (groups.join(maps, group_col, "left")
-            .select(group_col, F.coalesce(F.col("freq"), empty).alias("freq")))
+    occurrences = lines.select(
+        group_col, F.explode_outer(split_tokens(F.col(line_col), delimiter)).alias("word"))
+    counts = occurrences.groupBy(group_col, "word").agg(F.count(F.lit(1)).alias("n"))
+    entries = F.collect_list(F.when(F.col("word").isNotNull(), F.struct("word", "n")))
+    return counts.groupBy(group_col).agg(
+        F.map_from_entries(entries).cast("map<string,bigint>").alias("freq"))
 
 
 def merge_frequency_maps(left, right):
