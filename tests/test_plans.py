@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickforge.operators.aggregates import count_by_record, seeded_fold, seeded_slice_sum
@@ -110,6 +111,8 @@ def test_salted_join_spreads_a_hot_key(spark):
     assert joined.where("pid IS NULL AND name IS NULL").count() == 1
     # Without a hot key the join is a plain keyed join.
     assert hot_key_salts(facts.where("pid <> 'hot'"), "pid", partitions=8) is None
+    with pytest.raises(ValueError):
+        salted_join(facts, dim, "pid", how="full")
 
 
 def test_observed_totals_do_not_double(spark, tmp_folder):
