@@ -17,7 +17,8 @@ The package is organised by role:
   ad-click application with its self-updating blacklist.
 
 Every job is a plain function from DataFrames (or a table folder) to a
-DataFrame, so Catalyst sees and optimises the whole plan.
+DataFrame, so Catalyst sees and optimises the whole plan.  Jobs also run by
+name from the command line: ``python -m clickforge --list``.
 """
 
 __all__ = ["functions", "operators", "sources", "sinks", "plans", "streaming"]
