@@ -313,3 +313,14 @@ def test_additive_table_adds_and_ignores_repeats(spark, tmp_folder):
     assert not table.apply(delta, 1)
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 7), ("c", 1)]
     assert sorted(tuple(r) for r in table.read(before=1).collect()) == [("a", 1), ("b", 2)]
+
+
+def test_store_and_reload_returns_the_stored_rows(spark, tmp_folder):
+    from clickforge.sinks.snapshot import store_and_reload
+
+    counts = spark.createDataFrame([("a",), ("b",), ("a",), (None,)], "w string").groupBy(
+        "w").count()
+    stored = store_and_reload(counts, tmp_folder + "/rows")
+    assert sorted(stored.collect(), key=str) == sorted(counts.collect(), key=str)
+    plan = plan_of(stored)
+    assert "FileScan parquet" in plan and "HashAggregate" not in plan
