@@ -27,6 +27,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickforge.llm.store import mounted_folder
 from clickforge.llm.words import hash_words, mix, row_borders, text_chunks
@@ -325,7 +326,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     [*(batch.column(k)[low:high] for k in kept), *(pa.array(v, f.type) for v, f in zip(values, SCORES))],
                     names=[*names, *SCORES.names])
 
-    fields = others.schema
+    fields = StructType(list(others.schema.fields))
     for name, kind in (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double")):
         fields = fields.add(name, kind)
     return docs.mapInArrow(rate, fields)
