@@ -10,8 +10,8 @@
    takes a few comparisons per class, however large a group of copies is, and
    joins up nearly all of it.
 4. What is left are pairs in a common list but not yet in one component.  The
-   sketch of their union estimates their similarity, and those that may reach
-   the limit are compared.
+   sketch of their union estimates their similarity, first a short and then a
+   long one, and those that may reach the limit are compared.
 
 A link always rests on the exact similarity of the full sets.
 """
@@ -33,6 +33,8 @@ from clickforge.llm.words import hash_words, mix, row_borders, text_chunks
 from clickforge.sources.tables import read_table
 
 SKETCH = 48
+#: Retained values of the long sketches; a smaller set is known exactly.
+LONG_SKETCH = 384
 RUN = 3
 #: Sets of at most this size may share values but no run, and get a list per value too.
 TINY = 5
@@ -40,8 +42,9 @@ TINY = 5
 FIRST_PARTNERS = 3
 #: Standard deviations that an estimate may fall short of the limit.
 MARGIN = 4.5
-#: Pairs estimated at a time.
-PAIRS = 50_000
+#: Values of sketches compared at a time.
+VALUES = 1 << 21
+_PAD = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -67,8 +70,8 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[
             yield words[:0]
 
 
-def sketches(docs: DataFrame, width: int) -> DataFrame:
-    """Per row: doc_id, n (size of its set), set_id (equal for equal sets) and sketch."""
+def sketches(docs: DataFrame, width: int, size: int = SKETCH) -> DataFrame:
+    """Per row: doc_id, n (size of its set), set_id (equal for equal sets) and sketch (``size`` values at most)."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, data, offsets in text_chunks(batch.column(1)):
@@ -76,7 +79,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
                 for one in shingle_sets(data, offsets, width):
                     sizes.append(len(one))
                     names.append(hashlib.blake2b(one.tobytes(), digest_size=16).digest())
-                    lowest.append(one[:SKETCH].astype(np.int64))
+                    lowest.append(one[:size].astype(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[low:high], pa.array(sizes, pa.int64()), pa.array(names, pa.binary()),
                      pa.array(lowest, pa.list_(pa.int64()))], names=["doc_id", "n", "set_id", "sketch"])
@@ -114,38 +117,69 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float)
     return rows.mapInArrow(compare, "a long, b long")
 
 
-def _estimates(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Similarity of the sets behind padded sketches ``x`` and ``y``, from the sketch of their union."""
+def _estimates(x: np.ndarray, y: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Whether the sets behind padded sketches may reach ``similarity``, by the sketch of their union.
+
+    A union smaller than a sketch is known whole, and then so is the answer;
+    else the estimate may fall short by a margin.  Also returns the first value
+    of the first run that both share; the padding if none.
+    """
+    size = x.shape[1]
     both = np.sort(np.concatenate([x, y], axis=1), axis=1)
-    pad = np.uint64(0xFFFFFFFFFFFFFFFF)
-    again = (both[:, 1:] == both[:, :-1]) & (both[:, 1:] != pad)
-    new = np.concatenate([both[:, :1] != pad, (both[:, 1:] != both[:, :-1]) & (both[:, 1:] != pad)], axis=1)
-    rank = np.cumsum(new, axis=1)
-    union = np.minimum(rank[:, -1], SKETCH)
-    return (again & (rank[:, 1:] <= SKETCH)).sum(axis=1) / np.maximum(union, 1)
+    again = (both[:, 1:] == both[:, :-1]) & (both[:, 1:] != _PAD)
+    new = np.ones(both.shape, bool)
+    new[:, 1:] = ~again
+    rank = np.cumsum(new & (both != _PAD), axis=1)
+    union = np.minimum(rank[:, -1], size)
+    estimate = (again & (rank[:, 1:] <= size)).sum(axis=1) / np.maximum(union, 1)
+    margin = MARGIN * math.sqrt(similarity * (1 - similarity) / size)
+    likely = estimate >= similarity - np.where(union < size, 1e-9, margin)
+    steps = 2 * RUN - 2
+    runs = again[:, :again.shape[1] - steps].copy()
+    for k in range(2, steps + 1, 2):
+        runs &= again[:, k:again.shape[1] - steps + k]
+    at = runs.argmax(axis=1)
+    rows = np.arange(len(x))
+    return likely, np.where(runs[rows, at], both[rows, at], _PAD)
+
+
+def _likely(a: np.ndarray, b: np.ndarray, start: np.ndarray, sketch: np.ndarray, similarity: float) -> np.ndarray:
+    """Which pairs of rows (a, b) may reach ``similarity``, each reported by one of their common lists only."""
+    keep = np.zeros(len(a), bool)
+    step = VALUES // (2 * SKETCH)
+    for k in range(0, len(a), step):
+        part = slice(k, k + step)
+        likely, first = _estimates(sketch[a[part], :SKETCH], sketch[b[part], :SKETCH], similarity)
+        keep[part] = likely & ((start[a[part]] == first) | (start[a[part]] == _PAD))
+    left = np.flatnonzero(keep)
+    step = VALUES // (2 * LONG_SKETCH)
+    for k in range(0, len(left), step):
+        part = left[k:k + step]
+        keep[part] = _estimates(sketch[a[part]], sketch[b[part]], similarity)[0]
+    return keep
 
 
 def open_pairs(postings: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of a common list in different components that may reach ``similarity``.
 
-    ``postings`` has key, id, root, n and sketch.  Rows come sorted by list and
+    ``postings`` has key, start (first value of the list's run; null for a list
+    of one value), id, root, n and a long sketch.  Rows come sorted by list and
     set size, and sizes of similar sets differ little, so each row is held only
     until the sizes have moved on.
     """
-    limit = similarity - MARGIN * math.sqrt(similarity * (1 - similarity) / SKETCH)
-
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] | None = None
         for batch in batches:
-            values = batch.column(4)
+            values = batch.column(5)
             counts = np.diff(np.asarray(values.offsets))
-            sketch = np.full((len(batch), SKETCH), 0xFFFFFFFFFFFFFFFF, np.uint64)
-            sketch[np.arange(SKETCH) < counts[:, None]] = np.asarray(values.flatten()).astype(np.uint64)
-            rows = [*(batch.column(k).to_numpy(zero_copy_only=False) for k in range(4)), sketch]
+            sketch = np.full((len(batch), LONG_SKETCH), _PAD)
+            sketch[np.arange(LONG_SKETCH) < counts[:, None]] = np.asarray(values.flatten()).astype(np.uint64)
+            start = np.asarray(batch.column(1).fill_null(-1)).astype(np.uint64)
+            rows = [np.asarray(batch.column(0)), start, *(np.asarray(batch.column(k)) for k in (2, 3, 4)), sketch]
             old = 0 if held is None else len(held[0])
             if held is not None:
                 rows = [np.concatenate(x) for x in zip(held, rows)]
-            key, ids, root, n, sketch = rows
+            key, start, ids, root, n, sketch = rows
             # The first row that each row can still pair with: same list, size not below the limit.
             first = np.arange(len(key))
             begin = 0
@@ -153,20 +187,20 @@ def open_pairs(postings: DataFrame, similarity: float) -> DataFrame:
                 while key[begin] != key[i] or n[begin] < similarity * n[i] - 1e-9:
                     begin += 1
                 first[i] = begin
-            todo = np.arange(old, len(key)) - first[old:]
-            step = 1
-            while (near := np.flatnonzero(todo >= step) + old).size:
-                near = near[root[near] != root[near - step]]
-                for part in np.array_split(near, len(near) // PAIRS + 1):
-                    good = part[_estimates(sketch[part], sketch[part - step]) >= limit]
-                    if len(good):
-                        a, b = ids[good], ids[good - step]
-                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))],
-                                                         names=["a", "b"])
-                step += 1
-            held = [x[begin:] for x in rows]
-
-    ordered = postings.select("key", "id", "root", "n", "sketch").repartition("key").sortWithinPartitions("key", "n")
+            reach = np.arange(len(key)) - first
+            reach[:old] = 0
+            for step in range(1, int(reach.max(initial=0)) + 1):
+                b = np.flatnonzero(reach >= step)
+                b = b[root[b] != root[b - step]]
+                b = b[_likely(b - step, b, start, sketch, similarity)]
+                if len(b):
+                    x, y = ids[b - step], ids[b]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))],
+                                                     names=["a", "b"])
+            held = [x[begin:].copy() for x in rows]
+
+    ordered = postings.select("key", "start", "id", "root", "n", "sketch").repartition("key") \
+        .sortWithinPartitions("key", "n")
     return ordered.mapInArrow(pairs, "a long, b long").distinct()
 
 
@@ -188,10 +222,12 @@ def groups(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFram
     classes = (filled.join(copies, "set_id", "left").filter("first is null or first = doc_id")
                .select(F.col("doc_id").alias("id"), "n", "sketch"))
 
-    runs = F.transform("sketch", lambda x, i: F.xxhash64(x, *(F.get("sketch", i + k) for k in range(1, RUN))))
+    runs = F.transform("sketch", lambda x, i: F.struct(
+        F.xxhash64(x, *(F.get("sketch", i + k) for k in range(1, RUN))).alias("key"), x.alias("start")))
+    single = F.transform("sketch", lambda x: F.struct(x.alias("key"), F.lit(None).cast("long").alias("start")))
     keys = F.concat(F.slice(runs, 1, F.greatest(F.size("sketch") - (RUN - 1), F.lit(0))),
-                    F.when(F.col("n") <= TINY, F.col("sketch")).otherwise(F.array().cast("array<long>")))
-    postings = classes.select("id", "n", F.explode(keys).alias("key"))
+                    F.when(F.col("n") <= TINY, single).otherwise(F.slice(single, 1, 0)))
+    postings = classes.select("id", "n", F.inline(keys))
     lists = stored(postings.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"))
                    .filter("least != most").select("key", "least"), "lists")
     postings = stored(postings.join(broadcast_if_small(lists), "key"), "postings")
@@ -203,12 +239,15 @@ def groups(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFram
     links = stored(confirmed(stored(stars, "first-pairs"), docs, width, similarity), "first-links")
 
     roots = broadcast_if_small(stored(components(links), "first-roots"))
-    placed = stored(postings.select("key", "id", "n").join(roots, "id", "left")
+    placed = stored(postings.join(roots, "id", "left")
                     .withColumn("root", F.coalesce("root", "id")), "placed-postings")
     unsettled = stored(placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"))
                        .filter("least != most").select("key"), "open-lists")
-    left = placed.join(broadcast_if_small(unsettled), "key", "left_semi").join(classes.select("id", "sketch"), "id")
-    more = stored(open_pairs(left, similarity), "open-pairs")
+    left = stored(placed.join(broadcast_if_small(unsettled), "key", "left_semi"), "open-postings")
+    ids = broadcast_if_small(stored(left.select(F.col("id").alias("doc_id")).distinct(), "open-classes"))
+    long = sketches(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), width, LONG_SKETCH)
+    more = stored(open_pairs(left.join(long.select(F.col("doc_id").alias("id"), "sketch"), "id"), similarity),
+                  "open-pairs")
     links = links.union(confirmed(more, docs, width, similarity))
 
     roots = broadcast_if_small(stored(components(links), "roots"))
