@@ -20,11 +20,19 @@ from clickforge.functions.text import is_digits
 
 MS_PER_DAY = 86_400_000
 MS_PER_MINUTE = 60_000
+# The latest time a timestamp can hold; a longer run of digits is a bad time.
+MAX_MS = 9_223_372_036_854_775
 
 # Columns every parsed click carries, in output order.
 CLICK_FIELDS = ["ts", "area", "city", "userid", "adid"]
 
 
+def time_ms(text: Column) -> Column:
+    """Digits as epoch milliseconds; null when no timestamp can hold them."""
+    value = text.try_cast("bigint")
+    return F.when(value <= F.lit(MAX_MS), value)
+
+
 def with_click_fields(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Add ``_valid``, ``ts_ms``, ``ts``, ``area``, ``city``, ``userid``, ``adid``."""
     df = with_computed(df, _parts=F.split(F.col(value_col), " ", -1))
@@ -37,7 +45,7 @@ def with_click_fields(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     valid = (F.col(value_col).isNotNull() & (n >= 5) & is_digits(field(0))
              & (F.length(field(1)) > 0) & (F.length(field(2)) > 0)
              & (F.length(field(3)) > 0) & (F.length(field(4)) > 0))
-    ts_ms = field(0).try_cast("bigint")
+    ts_ms = time_ms(field(0))
     return (df
             .withColumn("_valid", F.coalesce(valid, F.lit(False)) & ts_ms.isNotNull())
             .withColumn("ts_ms", F.when(F.col("_valid"), ts_ms))
@@ -58,7 +66,7 @@ def with_rejection_reason(df: DataFrame, value_col: str = "msg_value") -> DataFr
 
     ``empty``: no text, or only spaces; ``too_few_fields``: fewer than five
     space-separated fields; ``bad_time``: the first field is not a run of
-    ASCII digits that fits a long; ``empty_field``: an empty area, city, user
+    ASCII digits that a timestamp can hold; ``empty_field``: an empty area, city, user
     or ad, as a doubled space makes.  The reason is null exactly for the
     records ``with_click_fields`` marks valid.
     """
@@ -69,7 +77,7 @@ def with_rejection_reason(df: DataFrame, value_col: str = "msg_value") -> DataFr
                    | (F.length(F.get(parts, 3)) == 0) | (F.length(F.get(parts, 4)) == 0))
     reason = (F.when(value.isNull() | (F.trim(value) == ""), F.lit("empty"))
               .when(F.size(parts) < 5, F.lit("too_few_fields"))
-              .when(~is_digits(first) | first.try_cast("bigint").isNull(), F.lit("bad_time"))
+              .when(~is_digits(first) | time_ms(first).isNull(), F.lit("bad_time"))
               .when(empty_field, F.lit("empty_field")))
     return df.withColumn("reason", reason).drop("_parts")
 

@@ -108,13 +108,13 @@ def minute_series(clicks: DataFrame) -> DataFrame:
     return minute_lists(per_minute)
 
 
-def minute_lists(per_minute: DataFrame) -> DataFrame:
+def minute_lists(per_minute: DataFrame, keys: tuple[str, ...] = ("adid",)) -> DataFrame:
     """Per ad, sort the (minute, clicks) rows by minute and label them ``HH:mm``."""
-    lists = per_minute.groupBy("adid").agg(
+    lists = per_minute.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct(F.col("_minute").alias("m"),
                                              F.col("clicks").alias("c")))).alias("_l"))
     return lists.select(
-        "adid",
+        *keys,
         F.transform("_l", lambda e: F.struct(minute_label(e["m"]).alias("hm"),
                                              e["c"].alias("clicks"))).alias("minutes"))
 

@@ -99,7 +99,7 @@ def run_users_json_append(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "users_json_append")
     write_json_lines(users, path)
     append_json_lines(users, path)
-    back = read_json_lines(spark, path)
+    back = read_json_lines(spark, path, tuple(users.columns))
     return back.select(F.col("user_id").cast("bigint"), F.col("username").cast("string"),
                        F.col("age").cast("bigint"), F.col("registered_at").cast("timestamp"))
 

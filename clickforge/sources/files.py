@@ -37,9 +37,14 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
                     F.col("modificationTime").alias("modified")))
 
 
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """JSON Lines with the schema inferred from the data."""
-    return spark.read.json(path)
+def read_json_lines(spark: SparkSession, path: str, fields: tuple[str, ...] = ()) -> DataFrame:
+    """JSON Lines with the schema inferred from the data.
+
+    ``fields`` that no row has are added as nulls: a writer leaves nulls out, so
+    a field without a value anywhere is absent from the files.
+    """
+    rows = spark.read.json(path)
+    return rows.withColumns({f: F.lit(None) for f in fields if f not in rows.columns})
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";",

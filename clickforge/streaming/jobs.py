@@ -10,6 +10,7 @@ over a message topic or a landing folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickforge.session import work_dir
 from clickforge.sources.tables import read_stream_table, read_table
@@ -84,9 +85,9 @@ def run_stream_line_transform(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ad_log_topic_read(spark: SparkSession, folder: str, topic: str = "ad_log") -> DataFrame:
-    """The click topic's records as delivered, read from the earliest offset."""
+    """The records of ``topic`` as delivered, read from the earliest offset."""
     out = work_dir(spark, "topic_records")
-    _drain(wc.start_transform(_log(spark, folder), out, work_dir(spark, "ckpt"), trigger=DRAIN))
+    _drain(wc.start_transform(_log(spark, folder).where(F.col("topic") == F.lit(topic)), out, work_dir(spark, "ckpt"), trigger=DRAIN))
     return wc.read_transformed(spark, out).select(*LOG_COLUMNS)
 
 
@@ -104,19 +105,28 @@ def run_ad_stream_console_preview(spark: SparkSession, folder: str,
 
 
 def _pipeline(spark: SparkSession, folder: str, name: str, use_listed: bool,
-              threshold: int | None, outputs=ALL_OUTPUTS) -> AdClickPipeline:
-    listed = read_table(spark, folder, "banned_users", ["userid"]) if use_listed else None
-    pipeline = AdClickPipeline(spark, work_dir(spark, name), listed=listed, threshold=threshold,
+              threshold: int | None, outputs=ALL_OUTPUTS, state: str | None = None,
+              max_files: int | None = None) -> AdClickPipeline:
+    """Drain the click log through the pipeline.
+
+    ``state`` is the folder of its tables and checkpoint: a later run with the
+    same one continues where the last ended.  ``max_files`` bounds a
+    micro-batch.
+    """
+    state = state or work_dir(spark, name)
+    listed = (lambda: read_table(spark, folder, "banned_users", ["userid"])) if use_listed else None
+    pipeline = AdClickPipeline(spark, f"{state}/tables", listed=listed, threshold=threshold,
                                outputs=outputs)
-    _drain(pipeline.start(_log(spark, folder), work_dir(spark, "ckpt"), trigger=DRAIN))
+    log = read_stream_table(spark, folder, "ad_click_log", max_files_per_trigger=max_files)
+    _drain(pipeline.start(log.select(*LOG_COLUMNS), f"{state}/checkpoint", trigger=DRAIN))
     return pipeline
 
 
-def run_ad_realtime_app(spark: SparkSession, folder: str,
-                        threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def run_ad_realtime_app(spark: SparkSession, folder: str, threshold: int = DEFAULT_THRESHOLD,
+                        state: str | None = None, max_files: int | None = None) -> DataFrame:
     """The full application; returns the accepted totals per (dt, area, city, adid)."""
     pipeline = _pipeline(spark, folder, "ad_app", True, threshold,
-                         ALL_OUTPUTS - {"accepted"})
+                         ALL_OUTPUTS - {"accepted"}, state, max_files)
     return pipeline.area_city_totals().select("dt", "area", "city", "adid", "clicks")
 
 
@@ -161,3 +171,9 @@ def run_ad_stream_trend(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.last_trend()
 
 
+def run_ad_stream_trend_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The same trend as it stood after every 3-second arrival batch."""
+    pipeline = _pipeline(spark, folder, "ad_trends", False, None, {"trend"})
+    return pipeline.trends()
+
+

@@ -91,23 +91,26 @@ def read_running_counts(spark: SparkSession, out: str, unit: str = "word",
 
 def start_sliding_counts(lines: DataFrame, out: str, checkpoint: str, unit: str = "word",
                          time_col: str = "arrived_at", length: str = "12 seconds",
-                         slide: str = "6 seconds", watermark: str | None = None,
+                         slide: str = "6 seconds",
                          trigger: dict | None = None) -> StreamingQuery:
-    """Counts per (sliding window on arrival time, unit), emitted in update mode."""
-    if watermark:
-        lines = lines.withWatermark(time_col, watermark)
-    counts = (units(lines, unit, keep=[time_col])
-              .groupBy(F.window(time_col, length, slide).alias("w"), unit)
-              .agg(F.count(F.lit(1)).alias("count"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      unit, "count"))
-    return _start(counts, _per_batch_writer(out, lambda df: df), checkpoint, trigger, "update")
+    """Counts per (sliding window on arrival time, unit) within each micro-batch.
+
+    Window counts add up, so each micro-batch stores its own and readers sum
+    them: no state is kept, and a late line still counts in all its windows.
+    """
+    def build(df: DataFrame) -> DataFrame:
+        return (units(df, unit, keep=[time_col])
+                .groupBy(F.window(time_col, length, slide).alias("w"), unit)
+                .agg(F.count(F.lit(1)).alias("count"))
+                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                        unit, "count"))
+    return _start(lines, _per_batch_writer(out, build), checkpoint, trigger)
 
 
 def read_sliding_counts(spark: SparkSession, out: str, unit: str = "word") -> DataFrame:
     data = spark.read.parquet(out)
     return data.groupBy("window_start", "window_end", unit).agg(
-        F.max_by("count", "batch_id").cast("bigint").alias("count"))
+        F.sum("count").cast("bigint").alias("count"))
 
 
 def start_transform(lines: DataFrame, out: str, checkpoint: str,

@@ -56,6 +56,61 @@ def clicks(n, user="u1", ad="1", day_ms=DAY_MS + 3_600_000):
     return [f"{day_ms} North Alpha {user} {ad}"] * n
 
 
+def test_records_count_however_late_and_copies_never(spark, tmp_folder):
+    topic = Topic(spark, tmp_folder)
+    topic.deliver(clicks(4), 3600)
+    topic.deliver(clicks(3, ad="2"), 3603)
+    topic.deliver(clicks(2, ad="3"), 2400)  # a topic partition that runs 20 minutes behind
+    topic.deliver(clicks(4), 3600, offsets=[0, 1, 2, 3])  # delivered again
+    topic.deliver(clicks(1, ad="2"), 7300)
+    pipeline = run_pipeline(spark, tmp_folder, topic)
+    topic.deliver(clicks(3, ad="2"), 3603, offsets=[4, 5, 6])  # and once more after a restart
+    pipeline = run_pipeline(spark, tmp_folder, topic)
+    assert {r.adid: r.clicks for r in pipeline.area_city_totals().collect()} == {"1": 4, "2": 4, "3": 2}
+
+
+def test_a_ban_added_while_the_stream_runs_applies_to_the_next_batch(spark, tmp_folder):
+    topic = Topic(spark, tmp_folder)
+    topic.deliver(clicks(1), 0)
+    banned = []
+    schema = "userid string"
+
+    class BanningPipeline(AdClickPipeline):
+        def process(self, records, batch_id):
+            super().process(records, batch_id)
+            banned.append(("u1",))
+
+    topic.deliver(clicks(1), 3)
+    pipeline = BanningPipeline(spark, os.path.join(tmp_folder, "state"), threshold=None,
+                               listed=lambda: spark.createDataFrame(list(banned), schema))
+    pipeline.start(topic.stream(), os.path.join(tmp_folder, "ckpt"), trigger=DRAIN).awaitTermination()
+    assert pipeline.accepted().count() == 1
+
+
+def test_every_arrival_batch_emits_its_trend(spark, tmp_folder):
+    topic = Topic(spark, tmp_folder)
+    for k in range(10):
+        topic.deliver(clicks(1), 3 * k)
+    topic.deliver(["no click"], 300)
+    stream = spark.readStream.schema(LOG_SCHEMA).parquet(topic.path)
+    pipeline = AdClickPipeline(spark, os.path.join(tmp_folder, "state"), threshold=None)
+    pipeline.start(stream, os.path.join(tmp_folder, "ckpt"), trigger=DRAIN).awaitTermination()
+    trends = sorted((r.batch, r.minutes[0].clicks) for r in pipeline.trends().collect())
+    first = trends[0][0]
+    assert trends[:10] == [(first + k, k + 1) for k in range(10)]
+    assert trends[-1] == (first + 9 + 39, 1)
+    assert pipeline.last_trend().count() == 0
+
+
+def test_times_that_no_timestamp_holds_are_set_aside(spark, tmp_folder):
+    topic = Topic(spark, tmp_folder)
+    topic.deliver([f"{'9' * n} North Alpha u1 1" for n in (17, 18, 19)] + clicks(2), 0)
+    pipeline = run_pipeline(spark, tmp_folder, topic)
+    assert [r.clicks for r in pipeline.area_city_totals().collect()] == [2]
+    reasons = spark.read.parquet(pipeline.path("quarantine")).select("reason").collect()
+    assert [r.reason for r in reasons] == ["bad_time"] * 3
+
+
 def test_ban_starts_after_the_crossing_batch(spark, tmp_folder):
     topic = Topic(spark, tmp_folder)
     topic.deliver(clicks(30), 0)
@@ -151,11 +206,11 @@ class FailingOnce(AdClickPipeline):
 
     failed = False
 
-    def _write_outputs(self, records, accepted, batch_id, last):
+    def _write_outputs(self, records, accepted, batch_id, *batches):
         if batch_id == 1 and not FailingOnce.failed:
             FailingOnce.failed = True
             raise RuntimeError("executor lost")
-        super()._write_outputs(records, accepted, batch_id, last)
+        super()._write_outputs(records, accepted, batch_id, *batches)
 
 
 def test_restart_after_a_failed_micro_batch_loses_and_doubles_nothing(spark, tmp_folder):
