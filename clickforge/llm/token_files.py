@@ -7,8 +7,8 @@ carry page indexes, so that a reader that asks for a range of ids or for the
 counts alone skips all other pages.
 
 Texts are encoded exactly: a byte-level tokenizer never joins a visible
-character with a white-space character that follows it, so the ids of a text
-are those of its pieces "white space, then a word" one after the other.  Each
+character with white space that follows it, nor a letter with a stop, so the ids
+of a text are those of its pieces one after the other.  Each
 worker keeps the ids of frequent pieces and encodes only new ones.
 """
 
@@ -31,10 +31,12 @@ from clickforge.sources.tables import read_table
 
 END_ID = 0
 #: Pieces whose ids a worker keeps; beyond that it starts afresh.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
 #: Characters that Python's white space has beyond that of the tokenizers.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
-_PIECE = re.compile(r"\s*\S+|\s+")
+#: A piece ends before white space, and between a letter and a stop or comma.
+_PIECE = re.compile(r"\s*[^\W\d_]+(?=[.,])|\s*\S+|\s+")
+_SIMPLE = re.compile(r" ?\S+").fullmatch
 
 _LAYOUT = {
     "parquet.block.size": str(32 << 20),
@@ -53,11 +55,25 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.line_feed = self._ids(["\n"])[0]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _piece_ids(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids per piece.  A line feed before a word is a token of its own, so one long text holds many pieces."""
+        simple = [p for p in pieces if _SIMPLE(p)] if len(self.line_feed) == 4 else []
+        found = dict.fromkeys(simple, b"")
+        other = [p for p in pieces if p not in found]
+        found.update(zip(other, self._ids(other)))
+        if simple:
+            ids = self._ids(["\n" + "\n".join(simple)])[0]
+            cuts = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == int.from_bytes(self.line_feed, "little"))
+            ends = [*cuts[1:].tolist(), len(ids)]
+            found.update((p, ids[a + 4:b]) for p, a, b in zip(simple, cuts.tolist(), ends, strict=True))
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         plain = [not _ODD_SPACE.search(t) for t in texts]
@@ -65,7 +81,7 @@ class PieceEncoder:
         if len(self.known) > CACHED_PIECES:
             self.known = {}
         new = list(set().union(*pieces) - self.known.keys())
-        self.known.update(zip(new, self._ids(new)))
+        self.known.update(self._piece_ids(new))
         get = self.known.__getitem__
         return [b"".join(map(get, p)) if ok else self._ids([t])[0]
                 for t, p, ok in zip(texts, pieces, plain)]
