@@ -88,7 +88,7 @@ def leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY, rad
     windows = stored(windows, "benchmark-windows")
 
     held = broadcast_if_small(stored(windows.select("doc_id").distinct(), "benchmark-suspects"))
-    texts = with_shingles(docs.join(held, "doc_id", "left_semi"), "text", width)
+    texts = with_shingles(docs.join(held, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "text", width)
     inside = stored(texts.join(windows, "doc_id").select(
         "doc_id", "item_id", "n_item", "first_word",
         F.explode(F.slice("shingles", F.col("first_word") + 1, F.col("n_item"))).alias("shingle")), "window-shingles")

@@ -96,12 +96,13 @@ def fit(patterns: list[tuple[tuple[int, ...], int]], steps: int = 200) -> tuple[
 
     ``patterns`` are vote tuples with their number of texts.  A rule is
     described by how it votes on good and on bad texts; both start from the
-    majority of votes and are refined in turn with the posteriors.
+    guess that two bad votes make a bad text, and are refined in turn with the
+    posteriors.
     """
     total = sum(n for _, n in patterns)
     if not total:
         return 0.0, []
-    posterior = [1 / (1 + math.exp(-2 * sum(votes))) for votes, _ in patterns]
+    posterior = [1 / (1 + math.exp(4 * votes.count(BAD) - 6)) for votes, _ in patterns]
     for _ in range(steps):
         good = sum(p * n for p, (_, n) in zip(posterior, patterns))
         prior = math.log((good + 1) / (total - good + 1))

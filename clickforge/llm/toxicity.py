@@ -41,18 +41,23 @@ BLOCK, WARM_UP = 128, 64
 class ToxicityModel:
     """Weights of the field and of the document score."""
 
+    #: Weight of a form in the slot that the first bits of its hash name; the last bits tell forms of a slot apart.
     words: np.ndarray
+    tags: np.ndarray
     #: Odds of a toxic word: first of a text; after a clean word; after a toxic one.
     chain: np.ndarray
     document: np.ndarray
 
 
-def _slots(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Slots in the weight table of each bare word and of its prefixes; spans; row borders."""
+def _slot(forms: np.ndarray) -> np.ndarray:
+    return (forms >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+
+
+def _forms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each bare word and of its prefixes; spans; row borders."""
     hashes, starts, ends, short = hash_words(data, offsets, PUNCTUATION, PREFIXES)
     salted = [hashes, *(h + np.uint64(k) for h, k in zip(short, PREFIX_SALTS))]
-    slots = np.stack([(h >> np.uint64(64 - TABLE_BITS)).astype(np.int32) for h in salted])
-    return slots, starts, ends, row_borders(starts, offsets)
+    return np.stack(salted), starts, ends, row_borders(starts, offsets)
 
 
 def _passes(odds: np.ndarray, first: np.ndarray, last: np.ndarray, chain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,19 +105,24 @@ def _borders(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first[:n], last[:n]
 
 
-def marginals(slots: np.ndarray, rows: np.ndarray, model: ToxicityModel) -> np.ndarray:
+def marginals(forms: np.ndarray, rows: np.ndarray, model: ToxicityModel) -> np.ndarray:
     """Probability of each word being toxic, given all words of its text."""
-    if not slots.shape[1]:
+    if not forms.shape[1]:
         return np.zeros(0)
-    odds = np.exp(np.clip(model.words[slots].sum(axis=0), -25, 25))
+    slots = _slot(forms)
+    known = model.tags[slots] == forms.astype(np.uint32)
+    odds = np.exp(np.clip((model.words[slots] * known).sum(axis=0, dtype=float), -25, 25))
     forward, backward = _passes(odds, *_borders(rows), model.chain)
     both = forward * backward
     return both / (1 + both)
 
 
 def _row_values(p: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """What the document score reads: bias, log-odds of the top word, log of the expected toxic words."""
-    total = np.concatenate(([0.0], np.cumsum(p)))
+    """What the document score reads: bias, log-odds of the top word, log of the expected toxic words.
+
+    Words that are hardly suspicious are left out of that sum, or long texts would gather them.
+    """
+    total = np.concatenate(([0.0], np.cumsum(np.where(p > 0.1, p, 0.0))))
     top = np.zeros(len(rows) - 1)
     full = rows[1:] > rows[:-1]
     if full.any():
@@ -125,23 +135,23 @@ def document_scores(p: np.ndarray, rows: np.ndarray, model: ToxicityModel) -> np
     return 1 / (1 + np.exp(-np.clip(model.document @ _row_values(p, rows), -40, 40)))
 
 
-def _token_labels(slots: np.ndarray, row_of: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _token_labels(forms: np.ndarray, row_of: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Words whose own form or prefix is tied to toxic documents beyond chance.
 
     A form in k documents, all toxic by chance, has probability share ** k; we
-    ask for less than one such form among all.
+    ask for far less than one such form among all.
     """
-    size = 1 << TABLE_BITS
+    kinds, place = np.unique(forms, return_inverse=True)
+    place, size = place.reshape(forms.shape), len(kinds)
     share = max(toxic.mean(), 1e-3)
-    least = np.log(max(len(np.unique(slots)), 2)) + 1
-    marked = np.zeros(slots.shape[1], bool)
-    for forms in slots:
-        pairs = np.unique(row_of.astype(np.int64) * size + forms)
-        docs, form = pairs // size, pairs % size
-        bad = np.bincount(form[toxic[docs]], minlength=size)
-        every = np.bincount(form, minlength=size)
-        sure = bad * np.log(1 / share) > least
-        marked |= (sure & (bad >= 0.9 * every))[forms]
+    least = np.log(max(size, 2)) + 4
+    marked = np.zeros(forms.shape[1], bool)
+    for form in place:
+        pairs = np.unique(row_of.astype(np.int64) * size + form)
+        docs, kind = pairs // size, pairs % size
+        bad = np.bincount(kind[toxic[docs]], minlength=size)
+        every = np.bincount(kind, minlength=size)
+        marked |= ((bad * np.log(1 / share) > least) & (bad >= 0.9 * every))[form]
     return marked & toxic[row_of]
 
 
@@ -152,19 +162,19 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 60) -> ToxicityModel:
     the score is then the share of toxic texts for every document.
     """
     toxic = np.asarray(toxic, bool)
-    model = ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), np.array([-3.0, -3.0, -1.0]), np.zeros(3))
+    model = ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), np.zeros(1 << TABLE_BITS, np.uint32), np.array([-3.0, -3.0, -1.0]), np.zeros(3))
     if not toxic.any() or toxic.all():
         model.document[0] = 4.0 if len(toxic) and toxic.all() else -4.0
         return model
-    parts = [_slots(data, offsets) for _, _, data, offsets in text_chunks(pa.array(texts, pa.large_string()))]
-    slots = np.concatenate([p[0] for p in parts], axis=1)
+    parts = [_forms(data, offsets) for _, _, data, offsets in text_chunks(pa.array(texts, pa.large_string()))]
+    forms = np.concatenate([p[0] for p in parts], axis=1)
     counts = np.concatenate([np.diff(p[3]) for p in parts])
     row_of = np.repeat(np.arange(len(texts)), counts)
-    labels = _token_labels(slots, row_of, toxic)
+    labels = _token_labels(forms, row_of, toxic)
 
     chosen = np.concatenate([np.flatnonzero(toxic)[:CHAIN_DOCS], np.flatnonzero(~toxic)[:CHAIN_DOCS]])
     keep = np.isin(row_of, chosen)
-    x, y = slots[:, keep], labels[keep].astype(float)
+    x, y = forms[:, keep], labels[keep].astype(float)
     rows = np.concatenate(([0], np.cumsum(counts[np.sort(chosen)])))
     first, last = _borders(rows)
     before = np.concatenate(([0.0], y[:-1]))
@@ -181,14 +191,17 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 60) -> ToxicityModel:
         slope = sum(np.bincount(i, p - y, len(used)) for i in inverse) + 0.02 * weights
         grown += slope ** 2
         weights -= slope / np.sqrt(grown)
-    model.words[used] = weights
+    order = np.argsort(np.abs(weights))  # of forms that share a slot the heaviest stays
+    place = _slot(used[order])
+    model.words[place], model.tags[place] = weights[order], used[order].astype(np.uint32)
 
     every = np.concatenate(([0], np.cumsum(counts)))
-    values, target = _row_values(marginals(slots, every, model), every), toxic.astype(float)
-    for _ in range(30):  # Newton's method on a logistic regression of three weights
-        p = 1 / (1 + np.exp(-model.document @ values))
+    values, target = _row_values(marginals(forms, every, model), every), toxic.astype(float)
+    for _ in range(200):  # logistic regression of three weights; the bounded curvature keeps each step safe
+        p = 1 / (1 + np.exp(-np.clip(model.document @ values, -40, 40)))
         slope = values @ (p - target) + 0.05 * model.document
-        model.document -= np.linalg.solve((values * (p * (1 - p))) @ values.T + 0.05 * np.eye(3), slope)
+        curve = (values * np.maximum(p * (1 - p), 0.02)) @ values.T + 0.05 * np.eye(3)
+        model.document -= np.linalg.solve(curve, slope)
     return model
 
 
@@ -220,8 +233,8 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> Data
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, data, offsets in text_chunks(batch.column(place)):
-                slots, starts, ends, rows = _slots(data, offsets)
-                p = marginals(slots, rows, model)
+                forms, starts, ends, rows = _forms(data, offsets)
+                p = marginals(forms, rows, model)
                 spans: list[list[dict]] = [[] for _ in range(high - low)]
                 hits = np.flatnonzero(p >= threshold)
                 if len(hits):
