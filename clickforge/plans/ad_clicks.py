@@ -473,10 +473,44 @@ def run_ad_totals_upsert_add(spark: SparkSession, folder: str,
     (clicks.withColumn("part", (F.unix_micros("kafka_ts") >= F.lit(cut_micros)).cast("int"))
      .groupBy("part", *keys).agg(F.count(F.lit(1)).alias("clicks"))
      .write.partitionBy("part").parquet(staged))
-    counts = spark.read.parquet(staged)
+    counts = spark.read.schema("dt string, userid string, adid string, clicks bigint, part int").parquet(staged)
     table = AdditiveTable(spark, work_dir(spark, "ad_user_totals"), keys, ["clicks"])
     table.apply(counts.where(F.col("part") == 0).drop("part"), batch_id=0)
     delta = counts.where(F.col("part") == 1).drop("part")
     table.apply(delta, batch_id=1)
     table.apply(delta, batch_id=1)
     return table.read().select("dt", "userid", "adid", "clicks")
+
+
+def run_ad_totals_compact(spark: SparkSession, folder: str) -> DataFrame:
+    """Store click totals in one batch per arrival day, compact them, and compare the stored rows.
+
+    Returns per event day the stored rows before and after, and the clicks,
+    which stay the same.
+    """
+    from clickforge.session import work_dir
+    from clickforge.sinks.tables import AdditiveTable
+
+    keys = ["dt", "userid", "adid"]
+    staged = work_dir(spark, "ad_arrival_day_counts")
+    arrival = F.floor(F.unix_seconds("kafka_ts") / 86400).cast("int")
+    (_clicks(spark, folder, ["kafka_ts", *keys]).groupBy(arrival.alias("day"), *keys)
+     .agg(F.count(F.lit(1)).alias("clicks")).write.partitionBy("day").parquet(staged))
+    counts = spark.read.schema("dt string, userid string, adid string, clicks bigint, day int").parquet(staged)
+    table = AdditiveTable(spark, work_dir(spark, "ad_user_totals"), keys, ["clicks"])
+    days = [r.day for r in counts.select("day").distinct().orderBy("day").collect()]
+    for day in days or [0]:
+        table.apply(counts.where(F.col("day") == day).drop("day"), batch_id=day)
+    before = table.stored().groupBy("dt").agg(F.count(F.lit(1)).alias("rows_before"))
+    table.compact()
+    after = table.stored().groupBy("dt").agg(F.count(F.lit(1)).alias("rows_after"),
+                                             F.sum("clicks").cast("bigint").alias("clicks"))
+    return before.join(after, "dt").select("dt", "rows_before", "rows_after", "clicks")
+
+
+AD_TOTALS_COMPACT_SQL = f"""
+SELECT dt, sum(n)::BIGINT AS rows_before, count(*)::BIGINT AS rows_after, sum(clicks)::BIGINT AS clicks
+FROM (SELECT dt, userid, adid, count(DISTINCT kafka_ts::DATE) AS n, count(*) AS clicks
+      FROM ({VALID_CLICKS_SQL}) c GROUP BY dt, userid, adid) k
+GROUP BY dt
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickforge.operators.aggregates import count_by_record, seeded_fold, seeded_slice_sum
 from clickforge.operators.joins import fits_broadcast
 from clickforge.operators.ranking import beyond_top_n, first_n, top_n_per_group
-from clickforge.plans import ad_clicks, hot_products, orders, tokens, users
+from clickforge.plans import ad_clicks, hot_products, orders, phone_traffic, tokens, users
 from clickforge.sinks.tables import AdditiveTable, insert_if_absent
 
 
@@ -324,3 +324,53 @@ def test_store_and_reload_returns_the_stored_rows(spark, tmp_folder):
     assert sorted(stored.collect(), key=str) == sorted(counts.collect(), key=str)
     plan = plan_of(stored)
     assert "FileScan parquet" in plan and "HashAggregate" not in plan
+
+
+def test_additive_table_compacts_without_changing_totals(spark, tmp_folder):
+    table = AdditiveTable(spark, tmp_folder + "/folded", ["k"], ["clicks"])
+    assert not table.compact()
+    for batch, rows in enumerate(([("a", 1), ("b", 2)], [("b", 5)])):
+        table.apply(spark.createDataFrame(rows, "k string, clicks long"), batch)
+    assert table.stored().count() == 3
+    assert table.compact() and not table.compact()
+    assert sorted(tuple(r) for r in table.stored().collect()) == [("a", 1), ("b", 7)]
+    assert not table.apply(spark.createDataFrame([("b", 5)], "k string, clicks long"), 1)
+    table.apply(spark.createDataFrame([("c", 4)], "k string, clicks long"), 2)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 7), ("c", 4)]
+    assert sorted(tuple(r) for r in table.read(before=1).collect()) == [("a", 1), ("b", 2)]
+
+
+def flow_folder(spark, folder, phones):
+    lines = [(f"{i}\t{phone}\t10.0.0.1\t5\t7\t200",) for i, phone in enumerate(phones)]
+    spark.createDataFrame(lines, "line string").write.parquet(folder + "/flow_log.parquet")
+    return folder
+
+
+def test_few_phones_still_give_every_file(spark, tmp_folder):
+    folder = flow_folder(spark, tmp_folder + "/few", ["13600000001", "13700000002", "13600000003"])
+    files = phone_traffic.run_phone_totals_n_files(spark, folder).collect()
+    assert len({r.file_name for r in files}) == 5
+    assert sum(r.rows for r in files) == 3
+
+
+def test_every_listed_value_gets_a_directory(spark, tmp_folder):
+    from pathlib import Path
+
+    from clickforge.sinks.text import write_partitioned_tsv
+
+    rows = spark.createDataFrame([("13600000001", 0), ("15000000001", 4)], "phone string, bucket int")
+    write_partitioned_tsv(rows, tmp_folder + "/buckets", "bucket", values=range(5))
+    assert sorted(p.name for p in Path(tmp_folder, "buckets").glob("bucket=*")) == [f"bucket={k}" for k in range(5)]
+    assert sorted(tuple(r) for r in spark.read.text(tmp_folder + "/buckets").collect()) == [
+        ("13600000001", 0), ("15000000001", 4)]
+
+
+def test_page_conversion_counts_copies_once_and_session_ends_as_views(spark):
+    from datetime import datetime
+
+    from clickforge.plans.visits import page_conversion
+
+    at = [datetime(2026, 3, 2, 23, 59, s) for s in range(4)]
+    rows = [("s", 1, at[0]), ("s", 1, at[0]), ("s", 2, at[1]), ("s", 1, at[2]), ("t", 1, at[3])]
+    found = page_conversion(spark.createDataFrame(rows, "session_id string, page_id long, action_time timestamp"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 2, 1, 3, 1 / 3), (2, 1, 1, 1, 1.0)]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from clickforge.plans import ad_clicks, hot_products, orders, phone_traffic, tokens, users
+from clickforge.plans import ad_clicks, hot_products, orders, phone_traffic, tokens, users, visits
 from clickforge.streaming import ad_pipeline, jobs, word_counts
 from oracle import assert_same, duck
 
@@ -24,6 +24,10 @@ CASES = [
     (hot_products.run_click_star_join, hot_products.CLICK_STAR_JOIN_SQL),
     (hot_products.run_hot_products_daily, hot_products.HOT_PRODUCTS_DAILY_SQL),
     (hot_products.run_visit_actions_catalog_scan, "SELECT * FROM visit_actions"),
+    (visits.run_search_terms_daily, visits.SEARCH_TERMS_DAILY_SQL),
+    (visits.run_page_conversion, visits.PAGE_CONVERSION_SQL),
+    (visits.run_visitor_retention, visits.VISITOR_RETENTION_SQL),
+    (ad_clicks.run_ad_totals_compact, ad_clicks.AD_TOTALS_COMPACT_SQL),
     (ad_clicks.run_ad_log_parse, ad_clicks.AD_LOG_PARSE_SQL),
     (ad_clicks.run_ad_clicks_not_blacklisted, ad_clicks.AD_CLICKS_NOT_BLACKLISTED_SQL),
     (ad_clicks.run_ad_daily_user_clicks, ad_clicks.AD_DAILY_USER_CLICKS_SQL),
