@@ -328,12 +328,16 @@ FROM ({CLICK_JOIN_SQL}) j
 # Jobs over a table folder: each reads the tables it needs and returns the result.
 
 def run_hot_products_report(spark: SparkSession, folder: str, n: int = 3,
-                            database: str = "shop_reports") -> DataFrame:
-    """Flagship job: inputs stored in and read back from the catalog, report written as a table."""
+                            database: str = "shop_reports", table: str | None = None) -> DataFrame:
+    """Flagship job: inputs stored in and read back from the catalog, report written as a table.
+
+    Without a ``table`` name each run writes a table of its own.
+    """
     from clickforge.session import work_dir
+    from clickforge.sources.catalog import run_table
 
     register_inputs(spark, folder, database, location=work_dir(spark, f"{database}-db"))
-    return hot_products_from_catalog(spark, database, "hot_products", n)
+    return hot_products_from_catalog(spark, database, table or run_table("hot_products"), n)
 
 
 def run_hot_products_report_sql(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
@@ -387,12 +391,16 @@ def run_hot_products_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_visit_actions_catalog_scan(spark: SparkSession, folder: str,
-                                   database: str = "shop_warehouse") -> DataFrame:
-    """Store the visit log as a catalog table, make its database current, read it by name."""
-    from clickforge.sources.catalog import read_by_name, save_as_table
+                                   database: str = "shop_warehouse", table: str | None = None) -> DataFrame:
+    """Store the visit log as a catalog table, make its database current, read it by name.
+
+    Without a ``table`` name each run writes a table of its own.
+    """
+    from clickforge.sources.catalog import read_by_name, run_table, save_as_table
     from clickforge.session import work_dir
 
     actions = read_table(spark, folder, "visit_actions", VISIT_COLUMNS)
-    save_as_table(actions, database, "visit_actions",
+    table = table or run_table("visit_actions")
+    save_as_table(actions, database, table,
                   location=work_dir(spark, f"{database}-db"))
-    return read_by_name(spark, database, "visit_actions")
+    return read_by_name(spark, database, table)

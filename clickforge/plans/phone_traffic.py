@@ -123,7 +123,7 @@ def run_phone_flow_by_prefix(spark: SparkSession, folder: str) -> DataFrame:
     totals = store_and_reload(with_bucket(flow_totals(good)),
                               work_dir(spark, "phone_totals_by_prefix_rows"))
     write_partitioned_tsv(totals, work_dir(spark, "phone_totals_by_prefix"), "bucket",
-                          TOTAL_COLUMNS)
+                          TOTAL_COLUMNS, values=range(5))
     return totals
 
 
@@ -137,14 +137,15 @@ def run_phone_totals_n_files(spark: SparkSession, folder: str, n: int = 5) -> Da
     """Totals written as exactly ``n`` files; one row per file with its row count."""
     from clickforge.session import work_dir
     from clickforge.sinks.text import write_n_files
-    from clickforge.sources.files import read_lines
+    from clickforge.sources.files import entry_names, read_lines
 
     good, _ = parse_flow_log(load_log(spark, folder))
     path = work_dir(spark, "phone_totals_files")
     write_n_files(flow_totals(good), path, n, TOTAL_COLUMNS)
-    return (read_lines(spark, path)
-            .groupBy(F.col("_metadata.file_name").alias("file_name"))
-            .agg(F.count(F.lit(1)).alias("rows")))
+    filled = (read_lines(spark, path).groupBy(F.col("_metadata.file_name").alias("file_name"))
+              .agg(F.count(F.lit(1)).alias("rows")))
+    files = spark.createDataFrame([(name,) for name in entry_names(spark, path)], "file_name string")
+    return files.join(filled, "file_name", "left").select("file_name", F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
 # Reference SQL (DuckDB) over views named after the tables.

@@ -3,9 +3,13 @@ prefix-partitioned output and Hadoop sequence files."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickforge.sources.files import entry_names
+
 
 def write_lines(lines: DataFrame, path: str, mode: str = "overwrite",
                 column: str = "value") -> None:
@@ -38,17 +42,20 @@ def write_tsv(df: DataFrame, path: str, columns: list[str] | None = None,
 def write_n_files(df: DataFrame, path: str, n: int, columns: list[str] | None = None) -> None:
     """Write rows as tab-separated lines in exactly ``n`` part files.
 
-    A round-robin repartition to ``n`` gives every part rows whenever there
-    are at least ``n`` rows; an explicit partition count is never coalesced
-    by adaptive execution.
+    Spark writes no file for a part without rows, which a small input can
+    leave; empty files make up the number.
     """
     write_tsv(df.repartition(n), path, columns)
+    for _ in range(n - len(entry_names(df.sparkSession, path))):
+        write_tsv(df.limit(0), path, columns, mode="append")
 
 
 def write_partitioned_tsv(df: DataFrame, path: str, by: str,
-                          columns: list[str] | None = None) -> None:
+                          columns: list[str] | None = None, values: Iterable = ()) -> None:
     """Write rows as tab-separated lines, one output directory per value of ``by``.
 
+    Each of ``values`` gets its directory even if no row holds it.
+
     Rows are not shuffled by ``by``: a few values (five prefix buckets, one
     of them holding most rows) would leave one task per value.  Every task
     writes its own file into each directory whose value it holds instead.
@@ -56,6 +63,10 @@ def write_partitioned_tsv(df: DataFrame, path: str, by: str,
     cols = columns or [c for c in df.columns if c != by]
     (df.select(tsv_line(cols, "null").alias("value"), by)
      .write.mode("overwrite").option("lineSep", "\n").partitionBy(by).text(path))
+    written = entry_names(df.sparkSession, path)
+    for value in values:
+        if f"{by}={value}" not in written:
+            write_tsv(df.limit(0), f"{path}/{by}={value}", cols)
 
 
 def write_sequence_file(df: DataFrame, path: str, key: str, value: str) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,6 +20,11 @@ def save_as_table(df: DataFrame, database: str, table: str, location: str | None
     df.write.mode(mode).saveAsTable(f"`{database}`.`{table}`")
 
 
+def run_table(name: str) -> str:
+    """A table name of its own for one run, so that a later run replaces no table still being read."""
+    return f"{name}_{uuid.uuid4().hex[:12]}"
+
+
 def read_by_name(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Make ``database`` current, then read ``table`` by its unqualified name."""
     spark.catalog.setCurrentDatabase(database)

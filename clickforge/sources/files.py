@@ -22,6 +22,17 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the visible files and folders directly in ``folder``.
+
+    Unlike Spark's readers, this lists empty files too.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    entries = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listStatus(path)
+    names = [entry.getPath().getName() for entry in entries]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` (recursively): name, path, size and modification time.
 
