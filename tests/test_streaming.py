@@ -404,3 +404,16 @@ def test_reconnecting_runner_restarts_until_a_run_ends():
     with pytest.raises(RuntimeError):
         run_with_reconnect(lambda: _FlakyQuery(always), attempts=3, wait_seconds=0)
     assert always == []
+
+
+def test_an_empty_click_log_gives_empty_tables(spark, small_dir, tmp_folder):
+    from clickforge.plans.ad_clicks import run_ad_totals_compact, run_ad_totals_upsert_add
+    from clickforge.streaming import jobs
+
+    folder = tmp_folder + "/empty"
+    for name in ("ad_click_log", "banned_users"):
+        read_table(spark, small_dir, name).limit(0).write.parquet(f"{folder}/{name}.parquet")
+    for job in (jobs.run_ad_realtime_app, jobs.run_ad_stream_area_city_totals, jobs.run_ad_stream_trend,
+                jobs.run_ad_stream_blacklist_filter, jobs.run_ad_stream_batch_counts,
+                run_ad_totals_upsert_add, run_ad_totals_compact):
+        assert job(spark, folder).collect() == []
