@@ -374,3 +374,9 @@ def test_page_conversion_counts_copies_once_and_session_ends_as_views(spark):
     rows = [("s", 1, at[0]), ("s", 1, at[0]), ("s", 2, at[1]), ("s", 1, at[2]), ("t", 1, at[3])]
     found = page_conversion(spark.createDataFrame(rows, "session_id string, page_id long, action_time timestamp"))
     assert sorted(tuple(r) for r in found.collect()) == [(1, 2, 1, 3, 1 / 3), (2, 1, 1, 1, 1.0)]
+
+
+def test_a_second_report_run_leaves_the_first_readable(spark, small_dir):
+    first = hot_products.run_hot_products_report(spark, small_dir)
+    second = hot_products.run_hot_products_report(spark, small_dir, n=1)
+    assert first.count() > second.count() > 0
