@@ -11,7 +11,10 @@
    joins up nearly all of it.
 4. What is left are pairs in a common list but not yet in one component.  The
    sketch of their union estimates their similarity, first a short and then a
-   long one, and those that may reach the limit are compared.
+   long one, and those that may reach the limit are compared.  Texts of a list
+   too long for one task are dealt anew: first by the rarest values of their
+   long sketches, one of which similar sets must share, and lists that are still
+   long by pairs of blocks.
 
 A link always rests on the exact similarity of the full sets.
 """
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickforge.llm.components import components
@@ -42,6 +45,10 @@ TINY = 5
 FIRST_PARTNERS = 3
 #: Standard deviations that an estimate may fall short of the limit.
 MARGIN = 4.5
+#: Longest list of runs that is compared as it is; the texts of longer ones go by their rare values.
+CROWD = 256
+#: Rows of a list of rare values, or of each of two parts of a longer one, that are compared at a time.
+BLOCK = 2048
 #: Values of sketches compared at a time.
 VALUES = 1 << 21
 _PAD = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -117,6 +124,19 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float)
     return rows.mapInArrow(compare, "a long, b long")
 
 
+def least_shared(size: int, similarity: float) -> int:
+    """How many of the ``size`` smallest values of a union two similar sets share at least."""
+    return math.ceil(size * similarity - MARGIN * math.sqrt(size * similarity * (1 - similarity)))
+
+
+def _first_common(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Per row the smallest value that both padded arrays hold; the padding if none."""
+    both = np.sort(np.concatenate([x, y], axis=1), axis=1)
+    at = (both[:, 1:] == both[:, :-1]).argmax(axis=1)
+    rows = np.arange(len(x))
+    return np.where(both[rows, at] == both[rows, at + 1], both[rows, at], _PAD)
+
+
 def _estimates(x: np.ndarray, y: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Whether the sets behind padded sketches may reach ``similarity``, by the sketch of their union.
 
@@ -131,9 +151,8 @@ def _estimates(x: np.ndarray, y: np.ndarray, similarity: float) -> tuple[np.ndar
     new[:, 1:] = ~again
     rank = np.cumsum(new & (both != _PAD), axis=1)
     union = np.minimum(rank[:, -1], size)
-    estimate = (again & (rank[:, 1:] <= size)).sum(axis=1) / np.maximum(union, 1)
-    margin = MARGIN * math.sqrt(similarity * (1 - similarity) / size)
-    likely = estimate >= similarity - np.where(union < size, 1e-9, margin)
+    shared = (again & (rank[:, 1:] <= size)).sum(axis=1)
+    likely = shared >= np.where(union < size, similarity * union - 1e-9, least_shared(size, similarity))
     steps = 2 * RUN - 2
     runs = again[:, :again.shape[1] - steps].copy()
     for k in range(2, steps + 1, 2):
@@ -143,13 +162,16 @@ def _estimates(x: np.ndarray, y: np.ndarray, similarity: float) -> tuple[np.ndar
     return likely, np.where(runs[rows, at], both[rows, at], _PAD)
 
 
-def _likely(a: np.ndarray, b: np.ndarray, start: np.ndarray, sketch: np.ndarray, similarity: float) -> np.ndarray:
+def _likely(a: np.ndarray, b: np.ndarray, start: np.ndarray, sketch: np.ndarray, rare: np.ndarray,
+            similarity: float) -> np.ndarray:
     """Which pairs of rows (a, b) may reach ``similarity``, each reported by one of their common lists only."""
     keep = np.zeros(len(a), bool)
     step = VALUES // (2 * SKETCH)
     for k in range(0, len(a), step):
         part = slice(k, k + step)
         likely, first = _estimates(sketch[a[part], :SKETCH], sketch[b[part], :SKETCH], similarity)
+        valued = np.flatnonzero(likely & (rare[a[part], 0] != _PAD))
+        first[valued] = _first_common(rare[a[part][valued]], rare[b[part][valued]])
         keep[part] = likely & ((start[a[part]] == first) | (start[a[part]] == _PAD))
     left = np.flatnonzero(keep)
     step = VALUES // (2 * LONG_SKETCH)
@@ -159,27 +181,109 @@ def _likely(a: np.ndarray, b: np.ndarray, start: np.ndarray, sketch: np.ndarray,
     return keep
 
 
-def open_pairs(postings: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of a common list in different components that may reach ``similarity``.
+def _rare_values(texts: DataFrame, similarity: float) -> DataFrame:
+    """Add ``rare`` to ``texts`` (id, root, n, sketch): values of which similar sets have one in common.
+
+    Two similar sets share a known number of values at least.  Ordered by how
+    many texts hold them, the values that a set has in common with any other
+    need only be followed until fewer than that number are left.
+    """
+    values = texts.select("id", "n", F.explode("sketch").alias("value"))
+    spread = stored(values.groupBy("value").agg(F.count(F.lit(1)).alias("spread")).filter("spread > 1"),
+                    "shared-values")
+    least = F.least(F.ceil(F.col("n") * similarity - 1e-9), F.lit(least_shared(LONG_SKETCH, similarity)))
+    held = (values.join(broadcast_if_small(spread), "value").groupBy("id", "n")
+            .agg(F.sort_array(F.collect_list(F.struct("spread", "value"))).alias("held"))
+            .withColumn("taken", (F.size("held") - least + 1).cast("int")).filter("taken > 0")
+            .select("id", F.slice("held.value", F.lit(1), F.col("taken")).alias("rare")))
+    return texts.join(held, "id")
+
+
+def _in_blocks(postings: DataFrame, similarity: float, block: int) -> DataFrame:
+    """Deal lists of more than ``block`` rows out by pairs of blocks; sets ``key`` and ``side``.
+
+    A block holds texts of one band of set sizes, and similar sets are in the
+    same or the next band.  Rows of ``side`` 0 are compared with all others of
+    their key, those of sides 1 and 2 with the other side.  Lists within one
+    component are left out.
+    """
+    banded = postings.withColumn("band", F.floor(F.log("n") / -math.log(0.99 * similarity)))
+    bands = banded.groupBy("key", "band").agg(F.count(F.lit(1)).alias("rows"), F.min("root").alias("least"),
+                                              F.max("root").alias("most"))
+    parts = F.struct("band", F.ceil(F.col("rows") / block).cast("int").alias("parts"))
+    lists = stored(bands.groupBy("key").agg(F.sum("rows").alias("rows"), F.min("least").alias("least"),
+                                            F.max("most").alias("most"), F.collect_list(parts).alias("parts"))
+                   .filter("least != most").select("key", "rows", F.map_from_entries("parts").alias("parts")),
+                   "value-lists")
+    rows = (banded.join(broadcast_if_small(lists), "key")
+            .withColumn("part", F.pmod(F.xxhash64("id"), F.element_at("parts", F.col("band"))).cast("int")))
+
+    def others(step: int, pair) -> Column:
+        count = F.coalesce(F.try_element_at("parts", F.col("band") + step), F.lit(0))
+        return F.transform(F.filter(F.sequence(F.lit(0), count), lambda x: x < count), pair)
+
+    def pair(low, first, high, second, side):
+        return F.struct(F.xxhash64("key", low, first, high, second).alias("key"), side.cast("int").alias("side"))
+
+    band, part = F.col("band"), F.col("part")
+    dealt = F.concat(
+        others(0, lambda x: pair(band, F.least(part, x), band, F.greatest(part, x),
+                                 F.when(part == x, 0).when(part < x, 1).otherwise(2))),
+        others(1, lambda x: pair(band, part, band + 1, x, F.lit(1))),
+        others(-1, lambda x: pair(band - 1, x, band, part, F.lit(2))))
+    whole = F.array(F.struct("key", F.lit(0).alias("side")))
+    return rows.select(F.explode(F.when(F.col("rows") <= block, whole).otherwise(dealt)).alias("task"),
+                       "start", "id", "root", "n").select("task.key", "task.side", "start", "id", "root", "n")
+
+
+def open_lists(postings: DataFrame, long: DataFrame, similarity: float, crowd: int = CROWD,
+               block: int = BLOCK) -> DataFrame:
+    """The rows that ``open_pairs`` compares, at most about two blocks of them per key.
 
     ``postings`` has key, start (first value of the list's run; null for a list
-    of one value), id, root, n and a long sketch.  Rows come sorted by list and
-    set size, and sizes of similar sets differ little, so each row is held only
-    until the sizes have moved on.
+    of one value), id, root and n; ``long`` has id and the long sketch.
     """
+    postings = postings.select("key", "start", "id", "root", "n")
+    crowded = stored(postings.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > crowd)
+                     .select("key"), "long-lists")
+    none = F.array().cast("array<long>")
+    if crowded.isEmpty():
+        return postings.withColumn("side", F.lit(0)).join(long.withColumn("rare", none), "id")
+    crowded = broadcast_if_small(crowded)
+    texts = postings.join(crowded, "key", "left_semi").select("id", "root", "n").distinct()
+    texts = stored(_rare_values(stored(texts.join(long, "id"), "crowded-texts"), similarity), "rare-values")
+    values = texts.select("id", "root", "n", F.explode("rare").alias("key")).withColumn("start", F.col("key"))
+    dealt = _in_blocks(stored(values, "value-postings"), similarity, block)
+    short = postings.join(crowded, "key", "left_anti").withColumn("side", F.lit(0))
+    return short.join(long.withColumn("rare", none), "id").unionByName(
+        dealt.join(texts.select("id", "sketch", "rare"), "id"))
+
+
+def open_pairs(lists: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of a common list in different components that may reach ``similarity``.
+
+    Takes the rows of ``open_lists``.  They come sorted by list and set size,
+    and sizes of similar sets differ little, so each row is held only until the
+    sizes have moved on.
+    """
+    most_rare = LONG_SKETCH - least_shared(LONG_SKETCH, similarity) + 1
+
+    def padded(column: pa.Array, width: int) -> np.ndarray:
+        out = np.full((len(column), width), _PAD)
+        out[np.arange(width) < np.diff(np.asarray(column.offsets))[:, None]] = \
+            np.asarray(column.flatten()).astype(np.uint64)
+        return out
+
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] | None = None
         for batch in batches:
-            values = batch.column(5)
-            counts = np.diff(np.asarray(values.offsets))
-            sketch = np.full((len(batch), LONG_SKETCH), _PAD)
-            sketch[np.arange(LONG_SKETCH) < counts[:, None]] = np.asarray(values.flatten()).astype(np.uint64)
             start = np.asarray(batch.column(1).fill_null(-1)).astype(np.uint64)
-            rows = [np.asarray(batch.column(0)), start, *(np.asarray(batch.column(k)) for k in (2, 3, 4)), sketch]
+            rows = [np.asarray(batch.column(0)), start, *(np.asarray(batch.column(k)) for k in (2, 3, 4, 5)),
+                    padded(batch.column(6), LONG_SKETCH), padded(batch.column(7), most_rare)]
             old = 0 if held is None else len(held[0])
             if held is not None:
                 rows = [np.concatenate(x) for x in zip(held, rows)]
-            key, start, ids, root, n, sketch = rows
+            key, start, ids, root, n, side, sketch, rare = rows
             # The first row that each row can still pair with: same list, size not below the limit.
             first = np.arange(len(key))
             begin = 0
@@ -191,15 +295,17 @@ def open_pairs(postings: DataFrame, similarity: float) -> DataFrame:
             reach[:old] = 0
             for step in range(1, int(reach.max(initial=0)) + 1):
                 b = np.flatnonzero(reach >= step)
-                b = b[root[b] != root[b - step]]
-                b = b[_likely(b - step, b, start, sketch, similarity)]
+                b = b[(root[b] != root[b - step]) & ((side[b] == 0) | (side[b] != side[b - step]))]
+                b = b[_likely(b - step, b, start, sketch, rare, similarity)]
                 if len(b):
                     x, y = ids[b - step], ids[b]
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))],
                                                      names=["a", "b"])
             held = [x[begin:].copy() for x in rows]
 
-    ordered = postings.select("key", "start", "id", "root", "n", "sketch").repartition("key") \
+    # A fixed number of tasks: the work grows with the pairs, not with the bytes by which Spark would merge them.
+    tasks = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = lists.select("key", "start", "id", "root", "n", "side", "sketch", "rare").repartition(tasks, "key") \
         .sortWithinPartitions("key", "n")
     return ordered.mapInArrow(pairs, "a long, b long").distinct()
 
@@ -246,8 +352,8 @@ def groups(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFram
     left = stored(placed.join(broadcast_if_small(unsettled), "key", "left_semi"), "open-postings")
     ids = broadcast_if_small(stored(left.select(F.col("id").alias("doc_id")).distinct(), "open-classes"))
     long = sketches(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), width, LONG_SKETCH)
-    more = stored(open_pairs(left.join(long.select(F.col("doc_id").alias("id"), "sketch"), "id"), similarity),
-                  "open-pairs")
+    long = stored(long.select(F.col("doc_id").alias("id"), "sketch"), "long-sketches")
+    more = stored(open_pairs(open_lists(left, long, similarity), similarity), "open-pairs")
     links = links.union(confirmed(more, docs, width, similarity))
 
     roots = broadcast_if_small(stored(components(links), "roots"))

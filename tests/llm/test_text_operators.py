@@ -75,6 +75,37 @@ def test_near_duplicates_equal_brute_force(docs, rows, width):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_long_lists_of_unlike_texts_are_dealt_out_without_losing_links(spark):
+    """Texts around one passage, a few of them near copies: no key keeps more rows than two blocks."""
+    rng = random.Random(3)
+    block, passage, texts = 20, [f"p{k}" for k in range(300)], []
+    for group in range(100):
+        own = [f"w{group}x{k}" for k in range(rng.choice([60, 80, 300]))]
+        texts.append(passage + own)
+        if group % 10 == 0:
+            texts.append(passage + own[:-5])
+    docs = spark.createDataFrame([(i, " ".join(t), "a") for i, t in enumerate(texts)], DOCS)
+    long = near_duplicates.sketches(docs, 1, near_duplicates.LONG_SKETCH).withColumnRenamed("doc_id", "id")
+    one_list = long.select(F.lit(1).cast("long").alias("key"), F.lit(None).cast("long").alias("start"), "id",
+                           F.col("id").alias("root"), "n")
+    lists = near_duplicates.open_lists(one_list, long.select("id", "sketch"), 0.9, block, block).cache()
+    assert max(r["count"] for r in lists.groupBy("key").count().collect()) <= 3 * block  # blocks are drawn by hash
+    found = {tuple(r) for r in near_duplicates.open_pairs(lists, 0.9).collect()}
+    sets = [set(t) for t in texts]
+    alike = {(a, b) for b in range(len(sets)) for a in range(b)
+             if len(sets[a] & sets[b]) >= 0.9 * len(sets[a] | sets[b])}
+    assert len(alike) >= 10 and alike <= found
+
+
+def test_copies_are_found_among_many_texts_around_one_passage(spark):
+    passage = [f"p{k}" for k in range(100)]
+    own = [[f"w{i}x{k}" for k in range(100)] for i in range(1200)]
+    texts = [passage + words for words in own] + [passage + words[5:] for words in own[::100]]
+    docs = spark.createDataFrame([(i, " ".join(t), "a") for i, t in enumerate(texts)], DOCS)
+    found = {r.doc_id: r.component_id for r in near_duplicates.groups(docs, 1).collect()}
+    assert found == {i: i if i < 1200 else (i - 1200) * 100 for i in range(len(texts))}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101)], "a long, b long")
     found = {r.id: r.root for r in components(links).collect()}
