@@ -43,8 +43,8 @@ RUN = 3
 TINY = 5
 #: First comparisons per class; all others follow in the last step.
 FIRST_PARTNERS = 3
-#: Standard deviations that an estimate may fall short of the limit.
-MARGIN = 4.5
+#: Odds that an estimate drops a pair whose similarity is just the limit.
+MISSED = 1e-8
 #: Longest list of runs that is compared as it is; the texts of longer ones go by their rare values.
 CROWD = 256
 #: Rows of a list of rare values, or of each of two parts of a longer one, that are compared at a time.
@@ -125,8 +125,13 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float)
 
 
 def least_shared(size: int, similarity: float) -> int:
-    """How many of the ``size`` smallest values of a union two similar sets share at least."""
-    return math.ceil(size * similarity - MARGIN * math.sqrt(size * similarity * (1 - similarity)))
+    """How many of the ``size`` smallest values of a union two similar sets share, but for odds of ``MISSED``."""
+    count, below = 0, 0.0
+    while True:
+        below += math.comb(size, count) * similarity ** count * (1 - similarity) ** (size - count)
+        if below > MISSED:
+            return count
+        count += 1
 
 
 def _first_common(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -141,7 +146,7 @@ def _estimates(x: np.ndarray, y: np.ndarray, similarity: float) -> tuple[np.ndar
     """Whether the sets behind padded sketches may reach ``similarity``, by the sketch of their union.
 
     A union smaller than a sketch is known whole, and then so is the answer;
-    else the estimate may fall short by a margin.  Also returns the first value
+    else the estimate may fall short as far as chance allows.  Also returns the first value
     of the first run that both share; the padding if none.
     """
     size = x.shape[1]

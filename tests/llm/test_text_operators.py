@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -106,6 +107,12 @@ def test_copies_are_found_among_many_texts_around_one_passage(spark):
     assert found == {i: i if i < 1200 else (i - 1200) * 100 for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("size", [near_duplicates.SKETCH, near_duplicates.LONG_SKETCH])
+def test_estimates_hardly_ever_drop_a_pair_at_the_limit(size):
+    least = near_duplicates.least_shared(size, 0.8)
+    assert sum(math.comb(size, k) * 0.8 ** k * 0.2 ** (size - k) for k in range(least)) < 5e-8
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101)], "a long, b long")
     found = {r.id: r.root for r in components(links).collect()}
