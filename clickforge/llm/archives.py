@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 
 from clickforge.llm.store import stored
 
+log = logging.getLogger(__name__)
+
 #: Place of the date, type and length in a header line, by version.
 ARC_FIELDS = {b"1": (2, 3, 4), b"2": (2, 3, 9)}
 #: Payloads below this size are always written whole.
@@ -62,7 +65,8 @@ def arc_records(name: str, content: bytes) -> Iterator[tuple]:
 
     Declared lengths are trusted: payloads may hold anything, header-like lines
     too.  A record cut off by the end of the file keeps what is there.  A line
-    that is no header ends the file, since nothing after it can be located.
+    that is no header ends the file, since nothing after it can be located; a
+    warning then names the file and the place.
     """
     at, fields = 0, ARC_FIELDS[b"1"]
     while at < len(content):
@@ -78,6 +82,7 @@ def arc_records(name: str, content: bytes) -> Iterator[tuple]:
             at = end + 1 + length
             continue
         if end < 0 or len(line) <= fields[2] or not line[-1].isdigit():
+            log.warning("%s: no record header at byte %d; the last %d bytes are not read", name, at, len(content) - at)
             return
         length = int(line[-1])
         head, payload = _http_parts(content[end + 1:end + 1 + length])

@@ -265,6 +265,14 @@ def test_archives_keep_payloads_and_share_equal_ones(spark, tmp_folder):
     assert found["0"].refers_to == found["4"].record_id and found["1"].date == "2001-02-03T04:05:06Z"
 
 
+def test_an_archive_left_early_is_reported(caplog):
+    whole = b"http://a/ 192.0.2.1 20260302000000 text/html 2\nok\n"
+    broken = b"http://a/\nb 192.0.2.1 20260302000000 text/html 2\nok\n"  # corrupted on purpose for this test
+    assert len(list(archives.arc_records("whole.arc", whole * 2))) == 2 and not caplog.records
+    assert len(list(archives.arc_records("broken.arc", whole + broken))) == 1
+    assert f"broken.arc: no record header at byte {len(whole)}" in caplog.text
+
+
 def test_empty_tables_give_empty_results(spark, docs, tmp_folder):
     none = docs.limit(0)
     assert near_duplicates.groups(none).count() == 0
