@@ -168,6 +168,16 @@ def test_no_ban_when_clicks_spread_over_ads_or_days(spark, tmp_folder):
     assert "PartitionFilters: [" in one_day._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_listed_user_who_replaces_another_is_stored(spark, tmp_folder):
+    users = ["old"]
+    pipeline = AdClickPipeline(spark, os.path.join(tmp_folder, "state"), threshold=None,
+                               listed=lambda: spark.createDataFrame([(u,) for u in users], "userid string"))
+    pipeline.write_listed()
+    users[0] = "new"
+    pipeline.write_listed()
+    assert [r.userid for r in pipeline.blacklist().collect()] == ["new"]
+
+
 def test_listed_users_always_dropped_and_late_click_keeps_its_day(spark, tmp_folder):
     topic = Topic(spark, tmp_folder)
     topic.deliver(clicks(2, user="bad") + clicks(1), 0)
