@@ -7,8 +7,9 @@ The result is one whole number of blocks per source and shard.  A seeded order
 of the documents then says which fill these blocks, so a rerun takes the same
 documents.
 
-A shard is a seeded share of the documents of a fixed expected size, so one
-task never sees more than that, however large a source is.
+A shard is a seeded share of a source's documents of a fixed expected size, so
+one task never sees more than that, however large a source is, and a small
+source stays whole, however large the others are.
 """
 
 from __future__ import annotations
@@ -111,9 +112,10 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
                      .select("source", "source_size", "target", F.coalesce("blocks", F.lit(0)).alias("blocks")),
                      "mix-targets")
 
-    total = targets.agg(F.sum("source_size")).first()[0] or 0
-    shards = max(1, round(total / shard_words))
-    sizes = sizes.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(shards)))
+    shards = F.greatest(F.round(F.col("source_size") / shard_words), F.lit(1)).cast("long")
+    cuts = F.broadcast(targets.select(F.col("source").alias("name"), shards.alias("shards")))
+    sizes = (sizes.join(cuts, F.col("source").eqNullSafe(F.col("name")))
+             .withColumn("shard", F.pmod(F.xxhash64("draw"), F.col("shards"))).drop("name", "shards"))
     cells = (sizes.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"))
              .join(F.broadcast(targets.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name"))))
     cells = apportion(cells.drop("name"), ["source"], "shard_size", "blocks", "shard_blocks")

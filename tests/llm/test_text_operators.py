@@ -157,6 +157,13 @@ def test_mix_reaches_its_targets_and_repeats(spark):
     assert all(abs(taken[s] - target[s]) <= 100 for s in target)
 
 
+def test_a_small_source_reaches_its_target_beside_a_large_one(spark):
+    rows = [(i, "w " * 20_000, "a") for i in range(30)] + [(100 + i, "w " * 300, "b") for i in range(100)]
+    mixed = mixing.mix(spark.createDataFrame(rows, DOCS), weights=(5.0, 0.05), shard_words=3000)
+    small = mixed.filter("source = 'b'").agg(F.sum(F.col("copies") * F.col("size")), F.first("target")).first()
+    assert abs(small[0] / small[1] - 1) < 0.2
+
+
 def test_seats_go_to_the_highest_quotients(spark):
     weights = [("a", 53.0), ("b", 24.0), ("c", 23.0), ("d", 1.0), ("e", 0.0)]
     for seats in (0, 1, 7, 100):
