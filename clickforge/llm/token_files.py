@@ -6,10 +6,8 @@ fits, else delta-coded (format version 2); row groups and pages are small and
 carry page indexes, so that a reader that asks for a range of ids or for the
 counts alone skips all other pages.
 
-Texts are encoded exactly: a byte-level tokenizer never joins a visible
-character with white space that follows it, nor a letter with a stop, so the ids
-of a text are those of its pieces one after the other.  Each
-worker keeps the ids of frequent pieces and encodes only new ones.
+Texts are encoded exactly, but each worker encodes a piece of text that repeats
+only once (see ``pieces``).
 """
 
 from __future__ import annotations
@@ -25,17 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickforge.llm.words import batch_of, text_chunks
+from clickforge.llm.pieces import PieceEncoder, take
+from clickforge.llm.words import batch_of
 from clickforge.session import work_dir
 from clickforge.sources.tables import read_table
 
 END_ID = 0
-#: Pieces whose ids a worker keeps; beyond that it starts afresh.
-CACHED_PIECES = 1_000_000
-#: Characters that Python's white space has beyond that of the tokenizers.
-_ODD_SPACE = re.compile("[\x1c-\x1f]")
-#: A piece ends before white space, and between a letter and a stop or comma.
-_PIECE = re.compile(r"\s*[^\W\d_]+(?=[.,])|\s*\S+|\s+")
+#: A piece that can be encoded together with others: at most a space, then visible characters.
 _SIMPLE = re.compile(r" ?\S+").fullmatch
 
 _LAYOUT = {
@@ -47,50 +41,39 @@ _LAYOUT = {
 }
 
 
-class PieceEncoder:
-    """Encodes texts with a ``tokenizers`` file, reusing the ids of known pieces."""
+class LibraryPieces:
+    """Ids of many pieces at a time by the ``tokenizers`` library."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
         self.line_feed = self._ids(["\n"])[0]
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _piece_ids(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids per piece.  A line feed before a word is a token of its own, so one long text holds many pieces."""
-        simple = [p for p in pieces if _SIMPLE(p)] if len(self.line_feed) == 4 else []
-        found = dict.fromkeys(simple, b"")
-        other = [p for p in pieces if p not in found]
-        found.update(zip(other, self._ids(other)))
-        if simple:
-            ids = self._ids(["\n" + "\n".join(simple)])[0]
-            cuts = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == int.from_bytes(self.line_feed, "little"))
-            ends = [*cuts[1:].tolist(), len(ids)]
-            found.update((p, ids[a + 4:b]) for p, a, b in zip(simple, cuts.tolist(), ends, strict=True))
-        return found
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        plain = [not _ODD_SPACE.search(t) for t in texts]
-        pieces = [_PIECE.findall(t) if ok else () for t, ok in zip(texts, plain)]
-        if len(self.known) > CACHED_PIECES:
-            self.known = {}
-        new = list(set().union(*pieces) - self.known.keys())
-        self.known.update(self._piece_ids(new))
-        get = self.known.__getitem__
-        return [b"".join(map(get, p)) if ok else self._ids([t])[0]
-                for t, p, ok in zip(texts, pieces, plain)]
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def __call__(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces one after the other, and how many each has.
+
+        A line feed before a word is a token of its own, so one long text holds all simple pieces.
+        """
+        simple = np.array([len(self.line_feed) == 1 and _SIMPLE(p) is not None for p in pieces], bool)
+        together = self._ids(["".join("\n" + p for p, one in zip(pieces, simple) if one)])[0]
+        apart = self._ids([p for p, one in zip(pieces, simple) if not one])
+        begin, end = np.zeros((2, len(pieces)), np.int64)
+        if simple.any():
+            cuts = np.flatnonzero(together == self.line_feed[0])
+            begin[simple], end[simple] = cuts + 1, np.append(cuts[1:], len(together))
+        ends = len(together) + np.cumsum([len(x) for x in apart], dtype=np.int64)
+        begin[~simple], end[~simple] = ends - [len(x) for x in apart], ends
+        return take(np.concatenate([together, *apart]), begin, end)[0], end - begin
 
 
 @lru_cache(maxsize=2)
 def encoder_of(path: str) -> PieceEncoder:
     """The worker's encoder for a tokenizer file; it outlives a task."""
-    return PieceEncoder(path)
+    return PieceEncoder(LibraryPieces(path))
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
@@ -103,19 +86,14 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
     kind = docs.schema["doc_id"].dataType
     schema = pa.schema([("doc_id", docs.select("doc_id").limit(0).toArrow().schema.field(0).type),
                         ("n_tokens", pa.int64()), ("tokens", pa.list_(pa.int32()))])
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(tokenizer)
         for batch in batches:
-            texts = batch.column(1)
-            for first, last, _, _ in text_chunks(texts):
-                ids = [x + end for x in encoder.encode([t or "" for t in texts[first:last].to_pylist()])]
-                counts = np.array([len(x) // 4 for x in ids], np.int64)
+            for first, last, ids, borders in encoder_of(tokenizer).encode(batch.column(1)):
                 lists = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()),
-                    pa.array(np.frombuffer(b"".join(ids), "<i4")))
-                yield batch_of(schema, batch.column(0)[first:last], counts, lists)
+                    pa.array(borders + np.arange(len(borders)), pa.int32()),
+                    pa.array(np.insert(ids.view(np.int32), borders[1:], end_id)))
+                yield batch_of(schema, batch.column(0)[first:last], np.diff(borders) + 1, lists)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     out = ordered.mapInArrow(encode, f"doc_id {kind.simpleString()}, n_tokens long, tokens array<int>")
@@ -126,9 +104,10 @@ def with_starts(rows: DataFrame) -> DataFrame:
     """Add ``start``, the number of ids of all documents before a row's.
 
     ``rows`` carries n_tokens and the row's place, ``file`` and ``row``.  Files
-    are numbered in id order, so the start is a running sum within a file plus
-    the sizes of the files before it.
+    are numbered in id order (``part-<number>``), so the start is a running sum
+    within a file plus the sizes of the files before it.
     """
+    rows = rows.withColumn("file", F.regexp_extract("file", r"part-(\d+)", 1).cast("long"))
     sizes = rows.groupBy("file").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
