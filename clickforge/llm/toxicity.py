@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,8 @@ from clickforge.sources.tables import read_table
 
 #: Labelled documents that the model is fitted on at most.
 SAMPLE_DOCS = 4000
+#: Characters of these documents at most; a document with over a fiftieth of them is not fitted on.
+SAMPLE_CHARS = 8_000_000
 #: Of these, documents per class whose words train the field.
 CHAIN_DOCS = 400
 TABLE_BITS = 20
@@ -205,17 +207,33 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 60) -> ToxicityModel:
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS) -> ToxicityModel:
-    """Fit on at most ``sample`` labelled documents, drawn by a hash of their id.
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS, characters: int = SAMPLE_CHARS) -> ToxicityModel:
+    """Fit on labelled documents, drawn by a hash of their id: at most ``sample``, with at most ``characters``.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1; null is
-    no label).
+    no label).  The fit runs in a task; the texts never reach the driver.
     """
     drawn = (labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id")
-             .agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(sample))
-    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").orderBy("doc_id") \
-        .select("text", "toxic").toArrow()
-    return fit([t or "" for t in rows.column(0).to_pylist()], np.array(rows.column(1).to_pylist(), dtype=int))
+             .agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(sample))
+    found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    so_far = F.sum("chars").over(Window.orderBy(F.xxhash64("doc_id"), "chars"))
+    sizes = found.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("chars"))
+    fitting = (sizes.filter(F.col("chars") <= characters // 50).withColumn("so_far", so_far)
+               .filter(F.col("so_far") <= characters).select("doc_id").distinct())
+
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [(text or "", toxic) for batch in batches
+                for text, toxic in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+        model = fit([r[0] for r in rows], np.array([r[1] for r in rows], dtype=int))
+        yield pa.RecordBatch.from_arrays([pa.array([getattr(model, name).tobytes()]) for name in parts],
+                                         names=list(parts))
+
+    parts = {"words": np.float32, "tags": np.uint32, "chain": float, "document": float}
+    rows = found.join(F.broadcast(fitting), "doc_id").repartition(1).sortWithinPartitions("doc_id")
+    fitted = rows.mapInArrow(fit_all, ", ".join(f"{name} binary" for name in parts)).toArrow()
+    if not fitted.num_rows:
+        return fit([], np.zeros(0, int))
+    return ToxicityModel(*(np.frombuffer(fitted[name][0].as_py(), kind) for name, kind in parts.items()))
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
