@@ -33,7 +33,7 @@ from clickforge.sources.tables import read_table
 #: How byte-level tokenizers split a text before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Compatible and other pairs that a worker keeps.
-KEPT_PAIRS = 1_000_000
+KEPT_PAIRS = 200_000
 NEVER = 1 << 60
 
 

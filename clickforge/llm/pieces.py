@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ import pyarrow as pa
 from clickforge.llm.words import SPACES, STEP, _powers, mix, text_chunks
 
 #: Bytes of ids and pieces that a worker keeps; beyond that it starts afresh.
-KEPT_BYTES = 200 << 20
+KEPT_BYTES = 64 << 20
 #: Longer pieces are told apart by a cryptographic hash.
 LONG = 64
 _LETTERS = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
@@ -78,7 +77,9 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        #: Hashes of the known pieces in order, and the number of each piece.
+        self.hashes = np.zeros(0, np.uint64)
+        self.numbers = np.zeros(0, np.int32)
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)
         self.pieces = 0
@@ -92,9 +93,18 @@ class PieceEncoder:
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
         self.ids[used:used + len(ids)] = ids
         self.ends[self.pieces + 1:self.pieces + n + 1] = used + np.cumsum(lengths)
-        self.known.update(zip(hashes.tolist(), range(self.pieces, self.pieces + n)))
+        place = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, place, hashes)
+        self.numbers = np.insert(self.numbers, place, np.arange(self.pieces, self.pieces + n))
         self.pieces += n
 
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each piece, -1 for new ones."""
+        if not self.pieces:
+            return np.full(len(hashes), -1)
+        place = np.minimum(np.searchsorted(self.hashes, hashes), self.pieces - 1)
+        return np.where(self.hashes[place] == hashes, self.numbers[place], -1)
+
     def encode(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """First and last row, ids and border of each row's ids, for each part of a text column; null is empty."""
         for first, last, data, offsets in text_chunks(column):
@@ -102,9 +112,9 @@ class PieceEncoder:
             ends = np.append(starts[1:], len(data))[:len(starts)]
             hashes = piece_hashes(data, starts, ends)
             kinds, kind = np.unique(hashes, return_inverse=True)
-            if 4 * self.ends[self.pieces] + 120 * self.pieces > KEPT_BYTES:
+            if 4 * self.ends[self.pieces] + 20 * self.pieces > KEPT_BYTES:
                 self._forget()
-            number = np.fromiter(map(self.known.get, kinds.tolist(), repeat(-1)), np.int64, len(kinds))
+            number = self._find(kinds)
             new = np.flatnonzero(number < 0)
             if len(new):
                 sample = np.empty(len(kinds), np.int64)
