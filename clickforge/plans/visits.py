@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickforge.operators.ranking import top_n_per_group
@@ -49,6 +49,43 @@ def visitor_retention(actions: DataFrame) -> DataFrame:
                          "active_users", everyone.alias("new_users"))
 
 
+def hot_categories(actions: DataFrame, n: int = 10, sessions: int = 10) -> DataFrame:
+    """The ``n`` categories with most clicks, then orders, then payments, each with its busiest sessions.
+
+    Orders and payments count how often the comma-separated lists name a
+    category; categories equal in all three counts share a rank.  The rows of
+    a session are counted first, so a category with a third of all clicks is
+    spread over its sessions, and every task passes on only its own best ones.
+    """
+    def listed(column: str) -> Column:
+        ids = F.transform(F.split(F.coalesce(column, F.lit("")), ","), lambda x: F.btrim(x, F.lit(" ")))
+        return F.filter(ids, lambda x: x != "")
+
+    clicked = F.when(F.col("click_category_id") > -1, F.array(F.col("click_category_id").cast("string")))
+    named = [("clicks", F.coalesce(clicked, F.array().cast("array<string>"))),
+             ("orders", listed("order_category_ids")), ("payments", listed("pay_category_ids"))]
+
+    def of_kind(kind: str, ids: Column) -> Column:
+        return F.transform(ids, lambda x: F.struct(F.lit(kind).alias("kind"), x.alias("category_id")))
+
+    each = F.concat(*(of_kind(kind, ids) for kind, ids in named))
+    per_session = (actions.select("session_id", F.inline(each)).groupBy("category_id", "session_id")
+                   .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind, _ in named)))
+    totals = per_session.groupBy("category_id").agg(*(F.sum(kind).alias(kind) for kind, _ in named))
+    top = top_n_per_group(totals, [], [F.desc(kind) for kind, _ in named], n)
+    busiest = Window.partitionBy("category_id").orderBy(F.desc("clicks"), "session_id")
+    place = F.struct(-F.col("clicks"), "session_id", "clicks")
+    best = (per_session.filter("clicks > 0").join(top.select("category_id"), "category_id", "left_semi")
+            .withColumn("turn", F.row_number().over(busiest)).filter(F.col("turn") <= sessions)
+            .groupBy("category_id").agg(F.transform(F.sort_array(F.collect_list(place)),
+                                                    lambda x: F.struct(x["session_id"].alias("session_id"),
+                                                                       x["clicks"].alias("clicks"))).alias("found")))
+    none = F.array().cast("array<struct<session_id: string, clicks: bigint>>")
+    return (top.join(best, "category_id", "left")
+            .select("category_id", "clicks", "orders", "payments", "rank",
+                    F.coalesce("found", none).alias("top_sessions")))
+
+
 # Jobs over a table folder.
 
 def run_search_terms_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +103,33 @@ def run_visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
     return visitor_retention(read_table(spark, folder, "visit_actions", ["user_id", "action_time"]))
 
 
+def run_hot_categories_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten categories by clicks, orders and payments, each with its ten busiest sessions."""
+    return hot_categories(read_table(spark, folder, "visit_actions", [
+        "session_id", "click_category_id", "order_category_ids", "pay_category_ids"]))
+
+
 # Reference SQL (DuckDB) over views named after the tables.
+HOT_CATEGORIES_REPORT_SQL = """
+WITH c AS (
+  SELECT click_category_id::VARCHAR AS id, session_id, count(*) AS n FROM visit_actions
+  WHERE click_category_id > -1 GROUP BY ALL
+), o AS (SELECT trim(unnest(string_split(order_category_ids, ',')), ' ') AS id FROM visit_actions),
+   p AS (SELECT trim(unnest(string_split(pay_category_ids, ',')), ' ') AS id FROM visit_actions),
+t AS (
+  SELECT id, sum(a)::BIGINT AS clicks, sum(b)::BIGINT AS orders, sum(d)::BIGINT AS payments
+  FROM (SELECT id, n AS a, 0 AS b, 0 AS d FROM c UNION ALL SELECT id, 0, 1, 0 FROM o UNION ALL SELECT id, 0, 0, 1 FROM p) u
+  WHERE id <> '' GROUP BY id
+), r AS (SELECT *, rank() OVER (ORDER BY clicks DESC, orders DESC, payments DESC) AS rank FROM t),
+s AS (
+  SELECT id, list({'session_id': session_id, 'clicks': n::BIGINT} ORDER BY n DESC, session_id) AS top
+  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY n DESC, session_id) AS turn FROM c) x
+  WHERE turn <= 10 GROUP BY id
+)
+SELECT r.id AS category_id, clicks, orders, payments, rank::INTEGER AS rank, coalesce(top, []) AS top_sessions
+FROM r LEFT JOIN s ON s.id = r.id WHERE rank <= 10
+"""
+
 SEARCH_TERMS_DAILY_SQL = r"""
 SELECT * FROM (
   SELECT action_date, term, count(DISTINCT user_id)::BIGINT AS users,

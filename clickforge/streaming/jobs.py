@@ -104,24 +104,53 @@ def run_ad_stream_console_preview(spark: SparkSession, folder: str,
     return spark.read.parquet(out)
 
 
-def _pipeline(spark: SparkSession, folder: str, name: str, use_listed: bool,
-              threshold: int | None, outputs=ALL_OUTPUTS, state: str | None = None,
-              max_files: int | None = None) -> AdClickPipeline:
-    """Drain the click log through the pipeline.
+def drain_click_log(log: DataFrame, state: str, listed=None, threshold: int | None = DEFAULT_THRESHOLD,
+                    outputs=ALL_OUTPUTS) -> AdClickPipeline:
+    """Run a stream of click records through the pipeline until nothing is left, and stop.
 
     ``state`` is the folder of its tables and checkpoint: a later run with the
-    same one continues where the last ended.  ``max_files`` bounds a
-    micro-batch.
+    same one continues where the last ended.
     """
-    state = state or work_dir(spark, name)
-    listed = (lambda: read_table(spark, folder, "banned_users", ["userid"])) if use_listed else None
-    pipeline = AdClickPipeline(spark, f"{state}/tables", listed=listed, threshold=threshold,
-                               outputs=outputs)
-    log = read_stream_table(spark, folder, "ad_click_log", max_files_per_trigger=max_files)
+    pipeline = AdClickPipeline(log.sparkSession, f"{state}/tables", listed=listed, threshold=threshold, outputs=outputs)
     _drain(pipeline.start(log.select(*LOG_COLUMNS), f"{state}/checkpoint", trigger=DRAIN))
     return pipeline
 
 
+def _pipeline(spark: SparkSession, folder: str, name: str, use_listed: bool,
+              threshold: int | None, outputs=ALL_OUTPUTS, state: str | None = None,
+              max_files: int | None = None) -> AdClickPipeline:
+    """Drain the click log of a table folder; ``max_files`` bounds a micro-batch."""
+    listed = (lambda: read_table(spark, folder, "banned_users", ["userid"])) if use_listed else None
+    log = read_stream_table(spark, folder, "ad_click_log", max_files_per_trigger=max_files)
+    return drain_click_log(log, state or work_dir(spark, name), listed, threshold, outputs)
+
+
+def continue_click_stream(log: DataFrame, listed: DataFrame, state: str,
+                          threshold: int = DEFAULT_THRESHOLD) -> dict[str, int]:
+    """Start the application on the state of its last run, handle what has arrived since, stop, and report.
+
+    Returns what this run alone did: accepted, blocked and invalid records, and
+    new bans.  Counts and bans carry over between runs, so the figures of all
+    runs add up to those of an uninterrupted one, and a run without new records
+    changes no table.
+    """
+    outputs = {"quarantine", "area_city_totals", "batch_counts", "figures"}
+    before = AdClickPipeline(log.sparkSession, f"{state}/tables", outputs=outputs).figures()
+    after = drain_click_log(log, state, listed, threshold, outputs).figures()
+    return {name: after[name] - before[name] for name in after}
+
+
+def run_ad_stream_live_bans(spark: SparkSession, folder: str, banned: DataFrame | None = None) -> DataFrame:
+    """Accepted and blocked clicks per user, where each ban holds from its own time on.
+
+    ``banned`` (userid, banned_at) is the blacklist; by default that of the folder.
+    """
+    if banned is None:
+        banned = read_table(spark, folder, "banned_users", ["userid", "banned_at"])
+    log = read_stream_table(spark, folder, "ad_click_log")
+    return drain_click_log(log, work_dir(spark, "ad_live_bans"), banned, None, {"user_outcomes"}).user_outcomes()
+
+
 def run_ad_realtime_app(spark: SparkSession, folder: str, threshold: int = DEFAULT_THRESHOLD,
                         state: str | None = None, max_files: int | None = None) -> DataFrame:
     """The full application; returns the accepted totals per (dt, area, city, adid)."""
@@ -175,5 +204,3 @@ def run_ad_stream_trend_history(spark: SparkSession, folder: str) -> DataFrame:
     """The same trend as it stood after every 3-second arrival batch."""
     pipeline = _pipeline(spark, folder, "ad_trends", False, None, {"trend"})
     return pipeline.trends()
-
-

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from clickforge.functions.adlog import event_day
 from clickforge.plans.ad_clicks import valid_clicks
 from clickforge.sources.tables import read_table
+from clickforge.streaming import jobs
 from clickforge.streaming import word_counts as wc
-from clickforge.streaming.ad_pipeline import (AdClickPipeline, backfill_accepted, ban_audit,
+from clickforge.streaming.ad_pipeline import (AdClickPipeline, backfill_accepted, ban_audit, offset_ranges,
                                               with_arrival_batch)
 
 DRAIN = {"availableNow": True}
@@ -102,6 +104,80 @@ def test_every_arrival_batch_emits_its_trend(spark, tmp_folder):
     assert pipeline.last_trend().count() == 0
 
 
+def test_trend_of_a_batch_cut_over_micro_batches_is_completed(spark, tmp_folder):
+    parts = [(clicks(2), 0), (clicks(3), 0), (clicks(1), 9), (clicks(4, ad="2"), 3)]
+    cut, whole = Topic(spark, tmp_folder), Topic(spark, os.path.join(tmp_folder, "whole"))
+    for k, (values, second) in enumerate(parts):
+        cut.deliver(values, second)
+        if k == 1:
+            trend = run_pipeline(spark, tmp_folder, cut, threshold=None).last_trend().collect()
+            assert [(r.adid, [m.clicks for m in r.minutes]) for r in trend] == [("1", [5])]
+    records = spark.read.schema(LOG_SCHEMA).parquet(cut.path)
+    records.coalesce(1).write.parquet(whole.path)
+    trends = [sorted((r.batch, r.adid, [m.clicks for m in r.minutes]) for r in p.trends().collect())
+              for p in (run_pipeline(spark, tmp_folder, cut, threshold=None),
+                        run_pipeline(spark, os.path.join(tmp_folder, "whole"), whole, threshold=None))]
+    assert trends[0] == trends[1]
+    first = trends[0][0][0]
+    assert trends[0] == [(first, "1", [5]), (first + 1, "1", [5]), (first + 1, "2", [4]), (first + 2, "1", [5]),
+                         (first + 2, "2", [4]), (first + 3, "1", [6]), (first + 3, "2", [4])]
+
+
+def test_seen_offsets_are_kept_as_few_ranges(spark, tmp_folder):
+    pipeline = AdClickPipeline(spark, os.path.join(tmp_folder, "state"), threshold=None,
+                               outputs={"batch_counts"}, compact_every=3)
+    rows = [(None, v, "ad_log", i % 2, i // 2, T0) for i, v in enumerate(clicks(60))]
+    for k in range(6):
+        # Every micro-batch delivers some earlier records again.
+        part = rows[max(0, 10 * k - 7):10 * k + 10]
+        pipeline.process(spark.createDataFrame(part + part[:3], LOG_SCHEMA), k)
+    assert [r.accepted for r in pipeline.batch_counts().collect()] == [60]
+    stored = spark.read.parquet(pipeline.snapshot_path("seen", 5)).drop("batch_id")
+    assert sorted(map(tuple, stored.select("topic", "kafka_partition", "first", "last").collect())) == [
+        ("ad_log", 0, 0, 29), ("ad_log", 1, 0, 29)]
+
+
+def test_offset_ranges_hold_exactly_the_given_offsets(spark):
+    offsets = [0, 1, 2, 5, 6, 9, 10, 11, 12, 20]
+    records = spark.createDataFrame([("t", p, o) for p in (0, 1) for o in offsets],
+                                    "topic string, kafka_partition int, kafka_offset long")
+    found = sorted((r.kafka_partition, r.first, r.last) for r in offset_ranges(records, block=4).collect())
+    assert found == [(p, *r) for p in (0, 1) for r in ((0, 2), (5, 6), (9, 12), (20, 20))]
+
+
+def test_a_dated_ban_blocks_from_the_batch_after_it(spark, tmp_folder):
+    topic = Topic(spark, tmp_folder)
+    topic.deliver(clicks(2) + clicks(1, user="u2"), 0)
+    topic.deliver(clicks(3) + clicks(1, user="u3"), 4)  # the batch in which u1 is banned
+    topic.deliver(clicks(4) + clicks(1, user="u3"), 6)
+    topic.deliver(clicks(1), 0)  # late: arrived before the ban
+    banned = spark.createDataFrame([("u1", T0 + dt.timedelta(seconds=5)), ("u3", None)], "userid string, banned_at timestamp")
+    pipeline = run_pipeline(spark, tmp_folder, topic, listed=banned, threshold=None, outputs={"user_outcomes"})
+    assert sorted(map(tuple, pipeline.user_outcomes().collect())) == [("u1", 6, 4), ("u2", 1, 0), ("u3", 0, 2)]
+
+
+def test_each_run_reports_its_own_figures(spark, tmp_folder):
+    topic, state = Topic(spark, tmp_folder), os.path.join(tmp_folder, "state")
+    listed = spark.createDataFrame([("u9",)], "userid string")
+
+    def run():
+        return jobs.continue_click_stream(topic.stream(), listed, state)
+
+    topic.deliver(clicks(25) + clicks(2, user="u9") + ["bad"], 0)
+    assert run() == {"accepted": 25, "blocked": 2, "invalid": 1, "new_bans": 0}
+    topic.deliver(clicks(6), 3)
+    topic.deliver(clicks(4) + clicks(1, user="u2"), 6)
+    topic.deliver(clicks(6), 3, offsets=list(range(28, 34)))  # delivered again
+    assert run() == {"accepted": 7, "blocked": 4, "invalid": 0, "new_bans": 1}
+
+    def tables():
+        return sorted(str(p.relative_to(state)) for p in pathlib.Path(state, "tables").rglob("*.parquet") if "batch_id=-1" not in str(p))
+
+    before = tables()
+    assert run() == {"accepted": 0, "blocked": 0, "invalid": 0, "new_bans": 0}
+    assert tables() == before
+
+
 def test_times_that_no_timestamp_holds_are_set_aside(spark, tmp_folder):
     topic = Topic(spark, tmp_folder)
     topic.deliver([f"{'9' * n} North Alpha u1 1" for n in (17, 18, 19)] + clicks(2), 0)
