@@ -178,7 +178,7 @@ def _likely(a: np.ndarray, b: np.ndarray, start: np.ndarray, sketch: np.ndarray,
         valued = np.flatnonzero(likely & (rare[a[part], 0] != _PAD))
         first[valued] = _first_common(rare[a[part][valued]], rare[b[part][valued]])
         keep[part] = likely & ((start[a[part]] == first) | (start[a[part]] == _PAD))
-    left = np.flatnonzero(keep)
+    left = np.flatnonzero(keep & (rare[a, 0] != _PAD))  # the others carry short sketches only
     step = VALUES // (2 * LONG_SKETCH)
     for k in range(0, len(left), step):
         part = left[k:k + step]
@@ -246,21 +246,23 @@ def open_lists(postings: DataFrame, long: DataFrame, similarity: float, crowd: i
     """The rows that ``open_pairs`` compares, at most about two blocks of them per key.
 
     ``postings`` has key, start (first value of the list's run; null for a list
-    of one value), id, root and n; ``long`` has id and the long sketch.
+    of one value), id, root and n; ``long`` gives the long sketch of an id.  Only
+    the texts of long lists carry it on.  For the others it would be larger than
+    the text, so the short sketch alone decides whether they are compared.
     """
     postings = postings.select("key", "start", "id", "root", "n")
     crowded = stored(postings.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > crowd)
                      .select("key"), "long-lists")
-    none = F.array().cast("array<long>")
+    brief = long.select("id", F.slice("sketch", 1, SKETCH).alias("sketch"), F.array().cast("array<long>").alias("rare"))
     if crowded.isEmpty():
-        return postings.withColumn("side", F.lit(0)).join(long.withColumn("rare", none), "id")
+        return postings.withColumn("side", F.lit(0)).join(brief, "id")
     crowded = broadcast_if_small(crowded)
     texts = postings.join(crowded, "key", "left_semi").select("id", "root", "n").distinct()
     texts = stored(_rare_values(stored(texts.join(long, "id"), "crowded-texts"), similarity), "rare-values")
     values = texts.select("id", "root", "n", F.explode("rare").alias("key")).withColumn("start", F.col("key"))
     dealt = _in_blocks(stored(values, "value-postings"), similarity, block)
     short = postings.join(crowded, "key", "left_anti").withColumn("side", F.lit(0))
-    return short.join(long.withColumn("rare", none), "id").unionByName(
+    return short.join(brief, "id").unionByName(
         dealt.join(texts.select("id", "sketch", "rare"), "id"))
 
 
