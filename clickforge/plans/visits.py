@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickforge.operators.ranking import top_n_per_group
 from clickforge.plans.hot_products import VISIT_COLUMNS
+from clickforge.plans.shop import listed_ids
 from clickforge.sources.tables import read_table
 
 
@@ -57,13 +58,9 @@ def hot_categories(actions: DataFrame, n: int = 10, sessions: int = 10) -> DataF
     a session are counted first, so a category with a third of all clicks is
     spread over its sessions, and every task passes on only its own best ones.
     """
-    def listed(column: str) -> Column:
-        ids = F.transform(F.split(F.coalesce(column, F.lit("")), ","), lambda x: F.btrim(x, F.lit(" ")))
-        return F.filter(ids, lambda x: x != "")
-
     clicked = F.when(F.col("click_category_id") > -1, F.array(F.col("click_category_id").cast("string")))
     named = [("clicks", F.coalesce(clicked, F.array().cast("array<string>"))),
-             ("orders", listed("order_category_ids")), ("payments", listed("pay_category_ids"))]
+             ("orders", listed_ids("order_category_ids")), ("payments", listed_ids("pay_category_ids"))]
 
     def of_kind(kind: str, ids: Column) -> Column:
         return F.transform(ids, lambda x: F.struct(F.lit(kind).alias("kind"), x.alias("category_id")))

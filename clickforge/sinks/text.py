@@ -3,8 +3,11 @@ prefix-partitioned output and Hadoop sequence files."""
 
 from __future__ import annotations
 
+import io
+import pickle
 from collections.abc import Iterable
 
+from pyspark.serializers import AutoBatchedSerializer, CPickleSerializer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +72,26 @@ def write_partitioned_tsv(df: DataFrame, path: str, by: str,
             write_tsv(df.limit(0), f"{path}/{by}={value}", cols)
 
 
+class _LongPickler(pickle._Pickler):
+    """Pickles every whole number as a long, where the usual form depends on its size."""
+
+    dispatch = {**pickle._Pickler.dispatch,
+                int: lambda self, value: self.write(pickle.LONG1 + b"\x08" + value.to_bytes(8, "little", signed=True))}
+
+
+class _LongSerializer(CPickleSerializer):
+    def dumps(self, obj) -> bytes:
+        out = io.BytesIO()
+        _LongPickler(out, 3).dump(obj)
+        return out.getvalue()
+
+
 def write_sequence_file(df: DataFrame, path: str, key: str, value: str) -> None:
-    """Write (key, value) pairs as a Hadoop sequence file of text keys and int values."""
-    pairs = df.select(key, F.col(value).cast("int")).rdd.map(lambda r: (r[0], r[1]))
-    pairs.saveAsSequenceFile(path)
+    """Write (key, value) pairs as a Hadoop sequence file of text keys and 64-bit values.
+
+    All values of such a file have one type, which Spark derives from each
+    number on its own, so they leave Python as longs.
+    """
+    pairs = df.select(key, F.col(value).cast("long")).rdd.map(tuple)
+    longs = pairs._reserialize(AutoBatchedSerializer(_LongSerializer()))
+    df.sparkSession.sparkContext._jvm.PythonRDD.saveAsSequenceFile(longs._jrdd, True, path, None)

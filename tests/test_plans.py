@@ -165,13 +165,13 @@ def test_prefix_function_registered_for_sql(spark):
 
 
 def test_word_counts_on_built_rows(spark):
-    lines = spark.createDataFrame([("Hello Scala",), ("Hello Spark",), ("",), ("  ",),
+    lines = spark.createDataFrame([("red fox",), ("red hen",), ("",), ("  ",),
                                    (" a  b  ",), ("Data data.",)], "line string")
     got = dict((r.word, r["count"]) for r in tokens.word_count(lines).collect())
-    assert got == {"Hello": 2, "Scala": 1, "Spark": 1, "": 3, "a": 1, "b": 1,
+    assert got == {"red": 2, "fox": 1, "hen": 1, "": 3, "a": 1, "b": 1,
                    "Data": 1, "data.": 1}
     chars = dict((r.char, r["count"]) for r in tokens.char_count(lines).collect())
-    assert chars[" "] == 10 and chars["l"] == 5 and "" not in chars
+    assert chars[" "] == 10 and chars["e"] == 3 and "" not in chars
 
 
 def test_frequency_maps_keep_token_free_files(spark):
