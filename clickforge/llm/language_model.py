@@ -111,6 +111,11 @@ def _add(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
     return unique, *(np.bincount(inverse, c, len(unique)).astype(np.int64) for c in counts)
 
 
+def _narrowest(counts: np.ndarray) -> np.ndarray:
+    """The counts in half the bytes, where none is too large for that."""
+    return counts.astype(np.uint32) if counts.max(initial=0) < 1 << 32 else counts
+
+
 def _parcels(bucket: np.ndarray, buckets: int, *columns: np.ndarray) -> pa.RecordBatch:
     """One row per bucket with the parts of ``columns`` that belong there, as bytes."""
     order = np.argsort(bucket, kind="stable")
@@ -213,7 +218,7 @@ def train(docs: DataFrame, folder: str | None = None) -> LanguageModel:
         bucket = int(group["bucket"].iloc[0])
         pairs, counts = _add(_joined(group, "c0", np.uint64), _joined(group, "c1", np.uint32))
         _save(folder, f"pairs-{bucket}", pairs)
-        _save(folder, f"counts-{bucket}", counts.astype(np.uint32))
+        _save(folder, f"counts-{bucket}", _narrowest(counts))
         first, second = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
         how = np.minimum(counts, 3)
         after, *n = _add(first, how == 1, how == 2, how == 3)

@@ -87,7 +87,7 @@ def measures(docs: DataFrame) -> DataFrame:
         "n_distinct_words": F.size(F.array_distinct("_hashes")),
         "n_repeat_words": F.coalesce(F.aggregate(covered, F.lit(0), lambda a, x: a + x), F.lit(0)),
     }
-    return out.select(*[c for c in docs.columns if c != "text"],
+    return out.select(*[c for c in docs.columns if c != "text" and c not in counts],
                       *(x.cast("long").alias(name) for name, x in counts.items()))
 
 
@@ -126,7 +126,8 @@ def judge(docs: DataFrame) -> DataFrame:
     """Add the measures of each text, ``quality`` (posterior probability) and ``kept``.
 
     An empty table gives an empty result; an empty text has all measures 0 and
-    is judged by the votes on those.  ``text`` is not returned.
+    is judged by the votes on those.  ``text`` is not returned.  Columns with
+    the name of an added one are replaced; all others stay.
     """
     votes = [f"_vote_{name}" for name in RULES]
     measured = stored(measures(docs).select("*", *(rule().alias(v) for v, rule in zip(votes, RULES.values()))),
