@@ -8,7 +8,7 @@ import os
 from collections import Counter
 
 TABLES = ["ad_click_log", "visit_actions", "product_info", "city_info", "flow_log",
-          "shop_files", "text_lines", "site_users", "banned_users"]
+          "shop_files", "text_lines", "site_users", "banned_users", "documents"]
 
 
 def data_dir(scale: str) -> str:

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from clickforge.plans import ad_clicks, hot_products, orders, phone_traffic, tokens, users, visits
+from clickforge.plans import (ad_clicks, conversions, customers, hot_products, orders, phone_traffic, shop, tokens, users,
+                              visits)
 from clickforge.streaming import ad_pipeline, jobs, word_counts
 from oracle import assert_same, duck
 
@@ -27,6 +28,13 @@ CASES = [
     (visits.run_search_terms_daily, visits.SEARCH_TERMS_DAILY_SQL),
     (visits.run_page_conversion, visits.PAGE_CONVERSION_SQL),
     (visits.run_visitor_retention, visits.VISITOR_RETENTION_SQL),
+    (visits.run_hot_categories_report, visits.HOT_CATEGORIES_REPORT_SQL),
+    (conversions.run_ad_payment_attribution, conversions.AD_PAYMENT_ATTRIBUTION_SQL),
+    (shop.run_purchase_funnel, shop.PURCHASE_FUNNEL_SQL),
+    (shop.run_shop_activity_rollup, shop.SHOP_ACTIVITY_ROLLUP_SQL),
+    (shop.run_products_ordered_together, shop.PRODUCTS_ORDERED_TOGETHER_SQL),
+    (customers.run_user_activity_profile, customers.USER_ACTIVITY_PROFILE_SQL),
+    (customers.run_ad_click_sessions, customers.AD_CLICK_SESSIONS_SQL),
     (ad_clicks.run_ad_totals_compact, ad_clicks.AD_TOTALS_COMPACT_SQL),
     (ad_clicks.run_ad_log_parse, ad_clicks.AD_LOG_PARSE_SQL),
     (ad_clicks.run_ad_clicks_not_blacklisted, ad_clicks.AD_CLICKS_NOT_BLACKLISTED_SQL),
