@@ -20,7 +20,7 @@ from collections.abc import Callable
 
 JOB_MODULES = ["clickforge.plans.hot_products", "clickforge.plans.ad_clicks",
                "clickforge.plans.conversions", "clickforge.plans.visits",
-               "clickforge.plans.shop", "clickforge.plans.customers",
+               "clickforge.plans.shop", "clickforge.plans.customers", "clickforge.plans.erasure",
                "clickforge.plans.phone_traffic", "clickforge.plans.orders",
                "clickforge.plans.tokens", "clickforge.plans.users",
                "clickforge.streaming.jobs"]

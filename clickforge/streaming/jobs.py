@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickforge.session import work_dir
 from clickforge.sources.tables import read_stream_table, read_table
+from clickforge.streaming import landings
 from clickforge.streaming import word_counts as wc
 from clickforge.streaming.ad_pipeline import ALL_OUTPUTS, DEFAULT_THRESHOLD, AdClickPipeline
 
@@ -204,3 +205,11 @@ def run_ad_stream_trend_history(spark: SparkSession, folder: str) -> DataFrame:
     """The same trend as it stood after every 3-second arrival batch."""
     pipeline = _pipeline(spark, folder, "ad_trends", False, None, {"trend"})
     return pipeline.trends()
+
+
+def run_ad_stream_landings(spark: SparkSession, folder: str, within_minutes: int = 30) -> DataFrame:
+    """Ad clicks that bring their user to the shop within half an hour, from two live streams."""
+    out = work_dir(spark, "ad_landings")
+    actions = read_stream_table(spark, folder, "visit_actions").select("user_id", "session_id", "action_time")
+    _drain(landings.start_landings(_log(spark, folder), actions, out, work_dir(spark, "ckpt"), within_minutes, DRAIN))
+    return landings.read_landings(spark, out)
