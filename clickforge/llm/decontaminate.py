@@ -57,6 +57,22 @@ def blocks(value: str, radius: int) -> Column:
                      for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))))
 
 
+def short_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents that hold an item of few words, word for word.
+
+    Such an item is one shingle of its own length, whose fingerprint is its
+    hash.  ``items`` has item_id, text and n_words; documents are cut once for
+    each length that occurs.
+    """
+    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, first_word int")
+    for row in items.select("n_words").distinct().orderBy("n_words").collect():  # fewer than a shingle has words
+        one = with_shingles(items.filter(F.col("n_words") == row.n_words), "text", row.n_words)
+        one = broadcast_if_small(stored(one.select("item_id", F.col("shingles")[0].alias("shingle")), "short-items"))
+        cut = with_shingles(docs, "text", row.n_words).select("doc_id", F.posexplode("shingles").alias("pos", "shingle"))
+        found = found.union(cut.join(one, "shingle").groupBy("doc_id", "item_id").agg(F.min("pos")))
+    return found.select("*", F.lit(1).alias("n_shingles"), F.lit(1.0).alias("similarity"))
+
+
 def leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY, radius: int = RADIUS,
           width: int = SHINGLE) -> DataFrame:
     """Every (document, item) pair where the document holds the item or a near copy.
@@ -66,11 +82,20 @@ def leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY, rad
     window), n_shingles (of the item) and similarity.  Null and blank texts on
     either side match nothing, repeated rows count once, and an empty table on
     either side gives an empty result.
+
+    A changed word changes ``width`` shingles, so at a similarity of 0.8 an item
+    of five-word shingles may differ in a word at either end, and from about 50
+    words on in one anywhere.  An item of fewer than ``width`` words must occur
+    word for word.
     """
-    items = with_shingles(items.select("item_id", "text").filter("item_id is not null").distinct(), "text", width)
+    items = (items.select("item_id", "text", F.size(words(F.col("text"))).alias("n_words"))
+             .filter("item_id is not null and n_words > 0").distinct())
+    short = items.filter(F.col("n_words") < width)
+    items = with_shingles(items.filter(F.col("n_words") >= width), "text", width)
     wanted = stored(items.select("item_id", F.size("shingles").alias("n_item"), F.posexplode("shingles")
                                  .alias("item_pos", "shingle")), "benchmark-shingles")
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
+    whole = short_leaks(docs, short)
     known = broadcast_if_small(wanted.select("shingle").distinct())
     hits = stored(with_shingles(docs, "text", width).select("doc_id", F.posexplode("shingles").alias("pos", "shingle"))
                   .join(known, "shingle"), "benchmark-hits")
@@ -110,7 +135,7 @@ def leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY, rad
     best = shared.withColumn("similarity", score).filter(F.col("similarity") >= similarity)
     return best.groupBy("doc_id", "item_id").agg(
         F.max_by("first_word", F.struct("similarity", -F.col("first_word"))).alias("first_word"),
-        F.first("n_item").alias("n_shingles"), F.max("similarity").alias("similarity"))
+        F.first("n_item").alias("n_shingles"), F.max("similarity").alias("similarity")).unionByName(whole)
 
 
 def run_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

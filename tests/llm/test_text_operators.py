@@ -132,6 +132,39 @@ def test_leaks_are_found_whole_or_nearly_whole(spark, rows):
     assert got[1, 0] == (1, 1.0) and got[3, 2][1] >= 0.8
 
 
+def test_leaks_equal_a_search_of_all_windows(spark):
+    rng = random.Random(8)
+    items = {i: prose(rng, n).split() for i, n in enumerate([1, 2, 3, 4, 5, 6, 20, 30, 60, 60])}
+    items[0] = ["single"]
+    docs = {}
+    for i, item in items.items():
+        middle, last = list(item), list(item)
+        middle[len(item) // 2] = last[-1] = "changed"
+        for k, held in enumerate((item, middle, last, item[1:], item + item)):
+            docs[10 * i + k] = prose(rng, 15).split() + held + prose(rng, 15).split()
+    docs[500] = items[2]
+
+    def counts(text: list[str], width: int) -> collections.Counter:
+        return collections.Counter(tuple(text[k:k + width]) for k in range(len(text) - width + 1))
+
+    expected = {}
+    for i, item in items.items():
+        width = min(5, len(item))
+        wanted = counts([w.lower() for w in item], width)
+        for d, text in docs.items():
+            scores = []
+            for k in range(len(text) - width + 1):
+                window = counts([w.lower() for w in text[k:k + len(item)]], width)
+                both = (wanted & window).total()
+                scores.append(both / (wanted.total() + window.total() - both))
+            if scores and max(scores) >= 0.8:
+                expected[d, i] = round(max(scores), 6)
+    found = decontaminate.leaks(spark.createDataFrame([(d, " ".join(t)) for d, t in docs.items()], "doc_id long, text string"),
+                                spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): round(r.similarity, 6) for r in found.collect()} == expected
+    assert {(10 * i, i) for i in items} | {(500, 2), (81, 8)} <= expected.keys()
+
+
 def test_quality_measures_and_votes(spark):
     rng = random.Random(5)
     good = [(i, prose(rng, 120), "a") for i in range(60)]
@@ -146,7 +179,8 @@ def test_mix_reaches_its_targets_and_repeats(spark):
     rows = [(i, prose(rng, 30), source) for i, source in enumerate(["a"] * 300 + ["b"] * 100 + ["c"] * 100 + [None] * 20)]
     docs = spark.createDataFrame(rows, DOCS)
     found = mixing.mix(docs).collect()
-    assert sorted(found) == sorted(mixing.mix(docs.repartition(7)).collect()) or len(found) == len(rows)
+    assert len(found) == len(rows)
+    assert sorted(found, key=str) == sorted(mixing.mix(docs.repartition(7)).collect(), key=str)
     taken, target = collections.Counter(), {}
     for r in found:
         taken[r.source] += r.copies * r.size
@@ -240,6 +274,20 @@ def test_main_text_of_pages_with_and_without_an_article():
     assert [main_text.main_text(x, weights) for x in (None, "", "<p", "<script>var a</script>")] == [""] * 4
 
 
+@pytest.mark.parametrize("inside, after, line", [
+    ("", "<section id=comments>" + "<p>I do not agree, and I say so in many words.</p>" * 12 + "</section>", None),
+    ("<p>So it <span class=ad>Buy <b>cheap</b> soap.</span>goes on.</p>", "", "So it goes on."),
+    ("<p><span class=ad>Buy soap now, it is cheap.</span></p>", "", None),
+    ("<p>So <span class=lead>it</span> goes<br>on.</p>", "", "So it goes on."),
+    ("<p><a href=/r>Read the whole report</a></p>", "", "Read the whole report"),
+    ("<div class=ad><p>Buy soap now, it is cheap.</p></div>", "", None)])
+def test_parts_beside_the_text_are_left_out_and_links_in_it_kept(inside, after, line):
+    text = "It was a long day and the words were many, as they often are."
+    page = (f"<body><nav><ul><li><a href=/>Home</a></ul></nav><article><h1>News</h1><p>{text}</p>{inside}<p>{text}</p>"
+            f"</article>{after}<footer>About us.</footer></body>")
+    assert main_text.main_text(page, main_text.fit([])).split("\n") == ["News", text, *([line] if line else []), text]
+
+
 def test_urls_follow_the_longest_rule_and_mined_ones(spark):
     urls = [f"http://{h}.example.{t}/{p}/{n}" for h in "ab" for t in ("net", "com", "org") for p in ("en", "de", "fr")
             for n in range(5)] + [None, "no url", "x://NET?q", "http://net/"]
