@@ -95,11 +95,23 @@ def sketches(docs: DataFrame, width: int, size: int = SKETCH) -> DataFrame:
         sketch, "doc_id long, n long, set_id binary, sketch array<long>")
 
 
+def one_per_id(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text) with one row per doc_id; only texts whose id is in ``repeated`` are shuffled."""
+    docs = docs.select("doc_id", "text")
+    if repeated.isEmpty():
+        return docs
+    repeated = broadcast_if_small(repeated)
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(
+        stored(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "repeated-texts"))
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float) -> DataFrame:
-    """The ``pairs`` (a, b) whose full shingle sets reach ``similarity``."""
+    """The ``pairs`` (a, b) whose full shingle sets reach ``similarity``.
+
+    ``docs`` has one row per doc_id.  Its texts are dealt by doc_id once, for both members of the pairs.
+    """
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
-    texts = stored(docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id", "left_semi")
-                   .dropDuplicates(["doc_id"]), "compared-texts")
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id", "left_semi")
     rows = (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", "text_a", "text_b"))
@@ -329,6 +341,7 @@ def groups(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFram
     """
     drawn = stored(sketches(docs, width), "sketches")
     filled = drawn.filter("n > 0")
+    docs = one_per_id(docs, stored(drawn.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids"))
     copies = stored(filled.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                     .filter("first != last").select("set_id", "first"), "equal-sets")
     copies = broadcast_if_small(copies)
@@ -358,7 +371,7 @@ def groups(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFram
                        .filter("least != most").select("key"), "open-lists")
     left = stored(placed.join(broadcast_if_small(unsettled), "key", "left_semi"), "open-postings")
     ids = broadcast_if_small(stored(left.select(F.col("id").alias("doc_id")).distinct(), "open-classes"))
-    long = sketches(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), width, LONG_SKETCH)
+    long = sketches(docs.join(ids, "doc_id", "left_semi"), width, LONG_SKETCH)
     long = stored(long.select(F.col("doc_id").alias("id"), "sketch"), "long-sketches")
     more = stored(open_pairs(open_lists(left, long, similarity), similarity), "open-pairs")
     links = links.union(confirmed(more, docs, width, similarity))

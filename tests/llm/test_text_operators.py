@@ -76,6 +76,14 @@ def test_near_duplicates_equal_brute_force(docs, rows, width):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_only_texts_of_repeated_ids_are_shuffled_to_make_them_one(spark):
+    rows = [(i, f"text {i}", "a") for i in range(6)]
+    docs, none = spark.createDataFrame(rows, DOCS), spark.createDataFrame([], "doc_id long")
+    assert "Exchange" not in near_duplicates.one_per_id(docs, none)._jdf.queryExecution().toString()
+    twice, repeated = spark.createDataFrame(rows + rows[:2], DOCS), spark.createDataFrame([(0,), (1,)], "doc_id long")
+    assert sorted(near_duplicates.one_per_id(twice, repeated).collect()) == [r[:2] for r in rows]
+
+
 def test_long_lists_of_unlike_texts_are_dealt_out_without_losing_links(spark):
     """Texts around one passage, a few of them near copies: no key keeps more rows than two blocks."""
     rng = random.Random(3)
