@@ -15,7 +15,7 @@ from clickforge.sources.tables import read_table
 from clickforge.streaming import jobs
 from clickforge.streaming import word_counts as wc
 from clickforge.streaming.ad_pipeline import (AdClickPipeline, backfill_accepted, ban_audit, offset_ranges,
-                                              with_arrival_batch)
+                                              trends_from_panes, with_arrival_batch)
 
 DRAIN = {"availableNow": True}
 LOG_SCHEMA = ("msg_key string, msg_value string, topic string, kafka_partition int, "
@@ -104,6 +104,22 @@ def test_every_arrival_batch_emits_its_trend(spark, tmp_folder):
     assert pipeline.last_trend().count() == 0
 
 
+def test_trends_are_made_with_one_shuffle_and_read_without_one(spark, tmp_folder):
+    panes = spark.createDataFrame([(b, ad, 60_000 * (b // 20), b) for b in range(-5, 90) for ad in "xy"],
+                                  "batch long, adid string, _minute long, clicks long")
+    trends = trends_from_panes(panes, lambda rows: rows.where("batch < 100"), 40)
+    assert trends._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    found = {(r.batch, r.adid): [m.clicks for m in r.minutes] for r in trends.collect()}
+    wanted = {}
+    for last in range(-5, 100):
+        covered = [b for b in range(-5, 90) if last - 40 < b <= last]
+        wanted[last] = [sum(b for b in covered if b // 20 == m) for m in sorted({b // 20 for b in covered})]
+    assert found == {(last, ad): clicks for last, clicks in wanted.items() for ad in "xy"}
+    pipeline = AdClickPipeline(spark, tmp_folder)
+    trends.write.parquet(f"{tmp_folder}/trend/batch_id=0")
+    assert "Window" not in pipeline.trends()._jdf.queryExecution().toString()
+
+
 def test_trend_of_a_batch_cut_over_micro_batches_is_completed(spark, tmp_folder):
     parts = [(clicks(2), 0), (clicks(3), 0), (clicks(1), 9), (clicks(4, ad="2"), 3)]
     cut, whole = Topic(spark, tmp_folder), Topic(spark, os.path.join(tmp_folder, "whole"))
