@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickforge.llm.pieces import PieceEncoder, take
+from clickforge.llm.store import small_batches
 from clickforge.llm.words import batch_of
 from clickforge.session import work_dir
 from clickforge.sources.tables import read_table
@@ -31,6 +32,8 @@ from clickforge.sources.tables import read_table
 END_ID = 0
 #: A piece that can be encoded together with others: at most a space, then visible characters.
 _SIMPLE = re.compile(r" ?\S+").fullmatch
+#: Pieces passed to the library at a time; it needs many times their size while it encodes them.
+GROUP = 8192
 
 _LAYOUT = {
     "parquet.block.size": str(32 << 20),
@@ -54,7 +57,12 @@ class LibraryPieces:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def __call__(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all pieces one after the other, and how many each has.
+        """Ids of all pieces one after the other, and how many each has."""
+        ids, lengths = zip(*(self._group(pieces[k:k + GROUP]) for k in range(0, max(len(pieces), 1), GROUP)))
+        return np.concatenate(ids), np.concatenate(lengths)
+
+    def _group(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for a few pieces.
 
         A line feed before a word is a token of its own, so one long text holds all simple pieces.
         """
@@ -97,7 +105,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     out = ordered.mapInArrow(encode, f"doc_id {kind.simpleString()}, n_tokens long, tokens array<int>")
-    out.write.options(**_LAYOUT).parquet(path)
+    with small_batches(docs.sparkSession):
+        out.write.options(**_LAYOUT).parquet(path)
 
 
 def with_starts(rows: DataFrame) -> DataFrame:

@@ -217,6 +217,21 @@ def test_seats_go_to_the_highest_quotients(spark):
         assert {r.name: r.won for r in found if r.won} == {k: v for k, v in won.items() if v}
 
 
+def test_workers_take_long_texts_a_few_at_a_time(spark, tmp_folder, monkeypatch):
+    class BatchSizes:
+        def encode(self, column):
+            yield 0, len(column), np.full(len(column), column.nbytes, np.uint32), np.arange(len(column) + 1)
+
+    monkeypatch.setattr(token_files, "encoder_of", lambda path: BatchSizes())
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    texts = spark.range(24).select(F.lit(1).alias("doc_id"), F.repeat(F.lit("word "), 200_000).alias("text"))
+    token_files.write_tokens(texts, f"{tmp_folder}/sizes", "none")
+    sizes = [r.tokens[0] for r in spark.read.parquet(f"{tmp_folder}/sizes").collect()]
+    assert len(sizes) == 24 and max(sizes) < 8_000_000
+    assert spark.conf.get(setting) == before
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_folder):
     from tokenizers import Tokenizer
 
