@@ -34,11 +34,14 @@ def as_of_join(rows: DataFrame, history: DataFrame, key: str, time: str, value:
     known = (history.filter(F.col(key).isNotNull() & F.col(time).isNotNull() & F.col(value).isNotNull())
              .groupBy(key, time).agg(F.min(value).alias("_value")).select(key, place, time, hit))
     asked = rows.select(key, place, time, F.struct(*rows.columns).alias("_row"))
+    # A fixed number of tasks: such rows compress so well that Spark would merge millions of them into one.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     # Per bucket with rows to answer, the last history row of all earlier buckets.
     before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     edges = (known.groupBy(key, "_bucket").agg(F.max("_hit").alias("_hit"), F.lit(False).alias("_asked"))
-             .unionByName(asked.select(key, "_bucket", F.lit(True).alias("_asked")).distinct(), allowMissingColumns=True)
+             .unionByName(asked.select(key, "_bucket", F.lit(True).alias("_asked")).repartition(tasks, key, "_bucket").distinct(),
+                          allowMissingColumns=True)
              .groupBy(key, "_bucket").agg(F.max("_hit").alias("_hit"), F.max("_asked").alias("_asked")))
     carried = (edges.withColumn("_hit", F.last("_hit", ignorenulls=True).over(before))
                .filter("_asked").select(key, "_bucket", "_hit"))
@@ -47,7 +50,7 @@ def as_of_join(rows: DataFrame, history: DataFrame, key: str, time: str, value:
     order = Window.partitionBy(key, "_bucket").orderBy(F.col(time).asc_nulls_first(), F.col("_row").isNotNull())
     latest = F.last("_hit", ignorenulls=True).over(order)
     found = (asked.unionByName(known, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
-             .withColumn("_hit", latest).filter("_row is not null"))
+             .repartition(tasks, key, "_bucket").withColumn("_hit", latest).filter("_row is not null"))
     near = F.col("_hit.at") >= F.col(time) - within
     return found.select(*(F.col("_row")[c].alias(c) for c in rows.columns if c != value),
                         F.when(near, F.col("_hit.value")).alias(value))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from clickforge.operators.asof import as_of_join
 from clickforge.plans.erasure import ERASURE_SQL, erase_users, run_user_data_erasure
 from clickforge.streaming.jobs import DRAIN, run_ad_stream_landings
 from clickforge.streaming.landings import LANDINGS_SQL, read_landings, start_landings
@@ -48,6 +50,14 @@ def test_clicks_land_whatever_arrives_first(spark, tmp_folder):
     assert counts == [2, 3, 3]
 
 
+def test_small_rows_are_not_merged_into_one_task(spark):
+    clicks = spark.range(400).selectExpr("cast(id as string) userid", "id * 1000000 at")
+    found = as_of_join(clicks, clicks.withColumn("seen", F.col("at")), "userid", "at", "seen", 5)
+    tasks = found.select("userid", "seen", F.spark_partition_id().alias("task")).collect()
+    assert {r.seen for r in tasks} == {k * 1_000_000 for k in range(400)}
+    assert len({r.task for r in tasks}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_erased_users_leave_every_table_and_nobody_else_does(spark, tmp_folder):
     log = [("1", "5 north town 2 a"), ("2", "5 north town 1 a"), (None, "5  north town 1 a"), (None, None), ("3", "1 1 1"),
            ("3", "5 north town 3 a"), ("3", "5 north town 3 a"), ("01", "")]
