@@ -148,3 +148,12 @@ def test_city_remark(spark, counts, expected):
     df = spark.createDataFrame([(cities, sum(counts.values()))],
                                "cities array<struct<city:string,cnt:bigint>>, total bigint")
     assert with_city_remark(df, "cities", "total").first()["city_remark"] == expected
+
+
+def test_every_minute_of_a_day_has_its_label(spark, capsys):
+    minutes = spark.range(-1440, 1440).select("id", minute_label(F.col("id") * 60_000).alias("m"))
+    assert {r.id: r.m for r in minutes.collect()} == {k: f"{k % 1440 // 60:02d}:{k % 60:02d}" for k in range(-1440, 1440)}
+    # A format string would be parsed anew for each label.
+    minutes.explain()
+    plan = capsys.readouterr().out
+    assert "concat" in plan and "format_string" not in plan
