@@ -17,6 +17,8 @@ import pyarrow as pa
 
 from clickforge.llm.words import SPACES, STEP, _powers, mix, text_chunks
 
+#: Bytes of text encoded at a time; bounds the memory of the intermediate arrays.
+PART = 256 << 10
 #: Bytes of ids and pieces that a worker keeps; beyond that it starts afresh.
 KEPT_BYTES = 64 << 20
 #: Longer pieces are told apart by a cryptographic hash.
@@ -107,7 +109,7 @@ class PieceEncoder:
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """First and last row, ids and border of each row's ids, for each part of a text column; null is empty."""
-        for first, last, data, offsets in text_chunks(column):
+        for first, last, data, offsets in text_chunks(column, PART):
             starts = piece_starts(data, offsets)
             ends = np.append(starts[1:], len(data))[:len(starts)]
             hashes = piece_hashes(data, starts, ends)

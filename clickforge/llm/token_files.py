@@ -33,7 +33,7 @@ END_ID = 0
 #: A piece that can be encoded together with others: at most a space, then visible characters.
 _SIMPLE = re.compile(r" ?\S+").fullmatch
 #: Pieces passed to the library at a time; it needs many times their size while it encodes them.
-GROUP = 8192
+GROUP = 2048
 
 _LAYOUT = {
     "parquet.block.size": str(32 << 20),
@@ -50,6 +50,8 @@ class LibraryPieces:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        # A task has one core, and each thread of the library keeps memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.line_feed = self._ids(["\n"])[0]
 

@@ -153,3 +153,15 @@ def test_fill_in_middle_odd_rows(spark):
     assert fill_in_middle.rearrange(docs.limit(0)).collect() == []
     with pytest.raises(ValueError):
         fill_in_middle.rearrange(docs, markers=("aba", "b", "c"))
+
+
+def test_texts_are_encoded_in_small_parts():
+    def lengths(pieces):
+        found = np.array([len(p) for p in pieces])
+        return np.ones(found.sum(), np.uint32), found
+
+    texts = [f"word{k} " * 5000 for k in range(40)]
+    parts = [(first, last, len(ids)) for first, last, ids, _ in PieceEncoder(lengths).encode(pa.array(texts))]
+    assert [row for first, last, _ in parts for row in range(first, last)] == list(range(40))
+    assert sum(n for *_, n in parts) == sum(map(len, texts))
+    assert max(n for *_, n in parts) <= 300_000
