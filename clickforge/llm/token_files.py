@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickforge.llm.pieces import PieceEncoder, take
-from clickforge.llm.store import small_batches
+from clickforge.llm.store import small_batches, stored
 from clickforge.llm.words import batch_of
 from clickforge.session import work_dir
 from clickforge.sources.tables import read_table
@@ -132,7 +132,8 @@ def read_digests(spark: SparkSession, path: str) -> DataFrame:
     """Per document of token files: doc_id, start, n_tokens and ids_crc32.
 
     The checksum is the CRC-32 of the ids as little-endian unsigned 32-bit
-    integers; with the starts it identifies the whole token stream.
+    integers; with the starts it identifies the whole token stream.  The files
+    are read once, in small batches; what is left of them is stored.
     """
     files = spark.read.parquet(path)
     rows = files.select("doc_id", F.col("_metadata.file_name").alias("file"),
@@ -150,7 +151,7 @@ def read_digests(spark: SparkSession, path: str) -> DataFrame:
 
     kind = files.schema["doc_id"].dataType.simpleString()
     digests = rows.mapInArrow(digest, f"doc_id {kind}, file string, row long, n_tokens long, ids_crc32 long")
-    return with_starts(digests).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return with_starts(stored(digests, "token-digests")).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def run_token_files(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

@@ -246,6 +246,13 @@ def test_token_files_round_trip(spark, docs, rows, tmp_folder):
         start += len(ids)
 
 
+def test_digests_no_longer_read_the_token_files(spark, docs, tmp_folder):
+    path = f"{tmp_folder}/tokens-read-once"
+    token_files.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    read = token_files.read_digests(spark, path).inputFiles()
+    assert read and not [file for file in read if "tokens-read-once" in file]
+
+
 def test_language_model_is_a_distribution_and_beats_single_words(spark, tmp_folder):
     rng = random.Random(2)
     pairs = {w: rng.sample(WORDS, 3) for w in WORDS}
